@@ -148,21 +148,24 @@ def feature_moments(flows: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({N_FEATURES}, {stack}) as (feature, mean, stddev)")
 
 
-def standardize(flows: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+def standardize(flows: DataFrame, moments: DataFrame | None = None,
+                keep: tuple[str, ...] = ("flow_id", "label")) -> DataFrame:
     """Z-score every feature by mean and population deviation (0 where the
-    deviation is 0). The 78 pairs of statistics are fetched to the driver and
-    inlined as literals, so scoring stays a narrow projection."""
+    deviation is 0), as ``z`` array<double>. ``moments`` (default: those of
+    ``flows``) come from :func:`feature_moments`; the 78 pairs of statistics
+    are fetched to the driver and inlined as literals, so scoring stays a
+    narrow projection."""
     stats = (moments if moments is not None else feature_moments(flows)).collect()
     by_name = {r["feature"]: (r["mean"], r["stddev"]) for r in stats}
     zs = []
     for name in FEATURES:
-        mean, std = by_name[name]
+        mean, std = by_name.get(name, (None, None))
         x = feature_value(name)
         if std is None or std == 0 or std != std:
             zs.append(F.when(x.isNotNull(), F.lit(0.0)))
         else:
             zs.append((x - F.lit(mean)) / F.lit(std))
-    return flows.select("flow_id", F.array(*zs).alias("z"), "label")
+    return flows.select(*keep, F.array(*zs).alias("z"))
 
 
 def split_key(seed: int, key: str = "flow_id") -> Column:

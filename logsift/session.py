@@ -69,3 +69,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     local = base[len("file:"):] if base.startswith("file:") else base
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+
+
+_SHIPPED_FLAG = "logsift.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logsift`` importable in Python workers (for pandas UDFs).
+
+    The package is zipped once per session into the shared work folder and
+    added with ``addPyFile``, so executors receive it whatever their paths."""
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        staging = tempfile.mkdtemp(prefix="logsift-pyfiles-")
+    else:
+        staging = target
+    archive = shutil.make_archive(os.path.join(staging, "logsift"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="logsift")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
