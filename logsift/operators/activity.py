@@ -71,13 +71,13 @@ def encode_events(events: DataFrame) -> DataFrame:
     """Add ts, day, hour and the action-hour token ``feature``.
 
     ``code`` becomes the ``activity`` column (the word is dropped)."""
-    ts = event_time(F.col("date"))
-    return (events.withColumn("ts", ts)
-            .withColumn("day", event_day(F.col("date"), F.col("ts")))
-            .withColumn("hour", event_hour(F.col("date"), F.col("ts")))
-            .withColumn("feature", action_hour_token(F.col("code"), F.col("hour")))
-            .drop("activity")
-            .withColumnRenamed("code", "activity"))
+    date = F.col("date")
+    ts = event_time(date)
+    hour = event_hour(date, ts)
+    keep = [c for c in events.columns if c not in ("activity", "code")]
+    return events.select(*keep, ts.alias("ts"), event_day(date, ts).alias("day"), hour.alias("hour"),
+                         F.col("code").alias("activity"),
+                         action_hour_token(F.col("code"), hour).alias("feature"))
 
 
 def unified_events(logs: dict[str, DataFrame], answer_keys: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ becomes the straggler of the whole job. Here a group is cut into ordered
 pieces by a *bucket* column that never decreases along the order, e.g. the
 second of the event time or the high bits of a random sort key:
 
-1. rows are numbered inside each (group, bucket) piece - many small sorts;
-2. each piece's size is counted and a running sum over the pieces of a group
-   (one small row per piece) gives the piece's offset;
-3. position = offset + number inside the piece.
+1. each (group, bucket) piece is gathered and sorted as one small array -
+   one shuffle, spread over all tasks however large the group;
+2. a running sum of the piece sizes over each group's pieces (one small row
+   per piece, read from the same shuffle output) gives each piece's offset;
+3. the pieces are exploded again with position = offset + place in piece.
 
 The result equals ``row_number()`` over the whole group, ties broken by the
-full order. Only the per-piece counts are regrouped by the group key alone.
+full order. A piece must fit in a task's memory, so buckets should be fine
+(seconds of one user's activity, 2^20 hash ranges of one class).
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__piece"
-_LOCAL = "__local_pos"
-_PIECE_ROWS = "__piece_rows"
+_ITEMS = "__items"
+_ROWS = "__piece_rows"
 _OFFSET = "__piece_offset"
 
 
@@ -33,32 +35,36 @@ def second_bucket(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def hash_prefix_bucket(key: Column, bits: int = 14) -> Column:
+def hash_prefix_bucket(key: Column, bits: int = 20) -> Column:
     """Pieces by the top ``bits`` of a signed 64-bit hash key, in key order."""
     return F.shiftright(key, 64 - bits)
 
 
-def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                         bucket: Column, pos_col: str = "pos",
                         size_col: str | None = None) -> DataFrame:
-    """Add the 1-based rank of each row in its group under ``order_cols``.
+    """Add the 1-based rank of each row in its group, ascending by ``order_cols``.
 
     ``bucket`` must be non-decreasing along ``order_cols`` within a group and
     group columns must be non-null. With ``size_col`` the group's row count is
-    added too.
+    added too. All columns of ``df`` are kept.
     """
-    group_cols = list(group_cols)
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    rest = [c for c in df.columns if c not in group_cols and c not in order_cols]
+    fields = order_cols + rest
     keys = group_cols + [_BUCKET]
-    staged = df.withColumn(_BUCKET, bucket)
-    numbered = staged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)))
-    pieces = numbered.groupBy(*keys).agg(F.max(_LOCAL).alias(_PIECE_ROWS))
+    item = F.struct(*[F.col(f"`{c}`") for c in fields])
+    pieces = (df.withColumn(_BUCKET, bucket).groupBy(*keys)
+              .agg(F.array_sort(F.collect_list(item)).alias(_ITEMS)))
+    sizes = pieces.select(*keys, F.size(_ITEMS).cast("long").alias(_ROWS))
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn(_OFFSET, F.coalesce(F.sum(_PIECE_ROWS).over(earlier), F.lit(0)))
+    sizes = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))
+    extra = []
     if size_col:
-        pieces = pieces.withColumn(size_col, F.sum(_PIECE_ROWS).over(Window.partitionBy(*group_cols)))
-    pieces = pieces.drop(_PIECE_ROWS)
-    out = numbered.join(pieces, keys, "inner")
-    out = out.withColumn(pos_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-    return out.drop(_BUCKET, _LOCAL, _OFFSET)
+        sizes = sizes.withColumn(size_col, F.sum(_ROWS).over(Window.partitionBy(*group_cols)))
+        extra = [size_col]
+    placed = pieces.join(sizes.drop(_ROWS), keys).select(
+        *group_cols, _OFFSET, *extra, F.posexplode(_ITEMS).alias("__i", "__item"))
+    return placed.select(*group_cols, *[F.col(f"__item.`{c}`").alias(c) for c in fields],
+                         (F.col(_OFFSET) + F.col("__i") + 1).alias(pos_col), *extra)
