@@ -197,6 +197,22 @@ def running_history(events: DataFrame) -> DataFrame:
     return seq.select("source", "id", F.transform(hist, lambda x: x["code"]).alias("history"))
 
 
+def user_hour_profile(events: DataFrame, day_start: int = 6, day_end: int = 20) -> DataFrame:
+    """Per user: events with a valid time, events per hour of day (24 counts)
+    and the share outside ``day_start``..``day_end`` - an always-on service
+    account stands out from people working office hours."""
+    per_hour = (sequenced(events).groupBy("user", "hour").agg(F.count(F.lit(1)).alias("n")))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(
+        F.element_at(F.map_from_entries(F.col("_hn")), h), F.lit(0).cast("long")))
+    off = (F.col("hour") < day_start) | (F.col("hour") >= day_end)
+    return (per_hour.groupBy("user")
+            .agg(F.sum("n").alias("events"),
+                 F.sum(F.when(off, F.col("n")).otherwise(F.lit(0))).alias("_off"),
+                 F.collect_list(F.struct(F.col("hour"), F.col("n"))).alias("_hn"))
+            .select("user", "events", slots.alias("by_hour"),
+                    (F.col("_off") / F.col("events")).alias("off_hours_share")))
+
+
 def token_counts(events: DataFrame) -> DataFrame:
     return (events.where(F.col("feature").isNotNull()).groupBy("feature")
             .agg(F.count(F.lit(1)).alias("events"), F.sum("label").cast("long").alias("flagged")))

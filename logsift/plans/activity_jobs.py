@@ -138,6 +138,11 @@ def flagged_day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.flagged_day_sequences(_events(spark, data_dir))
 
 
+def user_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity profile of every user, with the off-hours share."""
+    return seq.user_hour_profile(_events(spark, data_dir))
+
+
 def chunk_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.chunk_vectors(_chunks(spark, data_dir))
 
@@ -399,6 +404,16 @@ SELECT "user", day,
 FROM lab WHERE "user" IS NOT NULL AND ts IS NOT NULL GROUP BY "user", day HAVING sum(label) > 0
 """
 
+USER_HOUR_PROFILE_SQL = f"""
+WITH {EVENTS_CTE},
+h AS (SELECT "user", hour, count(*) AS n FROM lab WHERE "user" IS NOT NULL AND ts IS NOT NULL
+      GROUP BY "user", hour)
+SELECT "user", sum(n) AS events,
+  list_transform(range(24), lambda x: coalesce(map_from_entries(list(struct_pack(k := hour, v := n)))[x], 0)) AS by_hour,
+  sum(CASE WHEN hour < 6 OR hour >= 20 THEN n ELSE 0 END) / sum(n) AS off_hours_share
+FROM h GROUP BY "user"
+"""
+
 CHUNK_FEATURE_VECTORS_SQL = f"""
 WITH {EVENTS_CTE}
 SELECT "user", day, chunk_no,
