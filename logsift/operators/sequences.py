@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.arrays import join_codes, left_pad
+from logsift.functions.arrays import join_codes, left_pad, split_codes
 from logsift.operators.activity import sequenced
 from logsift.operators.ordering import (hash_prefix_bucket, positions_in_groups,
                                         second_bucket)
@@ -134,6 +134,22 @@ def code_windows(events: DataFrame, group_cols: Sequence[str] = USER_DAY, n: int
     return wins.select(*group_cols, join_codes(F.col("_win")).alias("actions")).distinct()
 
 
+def windows_from_text(stored: DataFrame, n: int = WINDOW_SIZE, include_last: bool = False,
+                      group_cols: Sequence[str] = USER_DAY) -> DataFrame:
+    """Distinct windows cut from stored comma-joined sequences (``actions``).
+
+    Each stored row already holds its whole sequence, so the windows are cut
+    from that row's array; :func:`code_windows` is the path that never builds
+    a whole sequence."""
+    group_cols = list(group_cols)
+    arr = split_codes(F.col("actions"))
+    last = F.size(arr) - n + (1 if include_last else 0)
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(starts, lambda i: F.slice(arr, i, n))
+    return (stored.select(*group_cols, F.explode(windows).alias("_w"))
+            .select(*group_cols, join_codes(F.col("_w")).alias("actions")).distinct())
+
+
 def padded_windows(events: DataFrame, n: int = 5, group_cols: Sequence[str] = USER_DAY) -> DataFrame:
     """Windows of ``n`` codes, the last one included; a group with fewer than
     ``n`` codes gives one window left-padded with zeros."""
