@@ -60,13 +60,15 @@ def update_where(table: DataFrame, condition: Column, assignments: dict[str, Col
 
 
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
-    """Remove rows where ``condition`` is true; unknown keeps the row."""
-    return table.where(~F.coalesce(condition, F.lit(False)))
+    """Remove rows where ``condition`` is true; unknown keeps the row.
+    Written as ``NOT cond OR cond IS NULL`` so the scan can skip row groups."""
+    return table.where(~condition | condition.isNull())
 
 
 def lookup_first(table: DataFrame, condition: Column, order: str = "req_id") -> DataFrame:
-    """The first matching row by ``order``, or no row."""
-    return table.where(F.coalesce(condition, F.lit(False))).orderBy(order).limit(1)
+    """The first matching row by ``order``, or no row (a filter keeps only
+    rows where the condition is true, and is pushed to the scan)."""
+    return table.where(condition).orderBy(order).limit(1)
 
 
 def append_requests(store: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -32,10 +32,20 @@ PAIR_TYPE = "struct<feature:int,label:int>"
 
 
 def _ordered_field(events: DataFrame, group_cols: Sequence[str], fields: dict) -> DataFrame:
-    """Collect ``fields`` per group as one array in sequence order."""
+    """Collect ``fields`` per group as one array (``_seq``) in sequence order.
+
+    Events are first gathered and sorted per (group, second) piece, spread
+    over all tasks; the group then only concatenates its sorted pieces in
+    second order, so a busy group's sort is not done by a single task."""
+    group_cols = list(group_cols)
     item = F.struct(*[F.col(c) for c in SEQUENCE_ORDER],
                     *[expr.alias(name) for name, expr in fields.items()])
-    return events.groupBy(*group_cols).agg(F.array_sort(F.collect_list(item)).alias("_seq"))
+    pieces = (events.withColumn("_piece", second_bucket(F.col("ts")))
+              .groupBy(*group_cols, "_piece")
+              .agg(F.array_sort(F.collect_list(item)).alias("_items")))
+    return (pieces.groupBy(*group_cols)
+            .agg(F.array_sort(F.collect_list(F.struct("_piece", "_items"))).alias("_pieces"))
+            .select(*group_cols, F.flatten(F.transform("_pieces", lambda p: p["_items"])).alias("_seq")))
 
 
 def action_sequences(events: DataFrame) -> DataFrame:
