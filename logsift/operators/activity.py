@@ -102,7 +102,7 @@ def flagged_counts_by_source(answer_keys: DataFrame, logs: dict[str, DataFrame])
     keys = answer_keys.where(known_kind())
     counts = keys.groupBy("source").agg(F.count(F.lit(1)).alias("key_rows"),
                                         F.count_distinct("id").alias("flagged_ids"))
-    present = log_events(logs, dedupe=False).select(*EVENT_KEY).distinct()
+    present = log_events(logs, dedupe=False).select(*EVENT_KEY)
     matched = (flagged_ids(answer_keys).join(present, EVENT_KEY, "left_semi")
                .groupBy("source").agg(F.count(F.lit(1)).alias("matched_ids")))
     return (kinds.join(counts, "source", "left").join(matched, "source", "left")
@@ -113,7 +113,7 @@ def flagged_counts_by_source(answer_keys: DataFrame, logs: dict[str, DataFrame])
 
 def orphan_answer_keys(answer_keys: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
     """Answer-key entries of a known kind whose id is in no row of that kind's log."""
-    present = log_events(logs, dedupe=False).select(*EVENT_KEY).distinct()
+    present = log_events(logs, dedupe=False).select(*EVENT_KEY)
     return (answer_keys.where(known_kind())
             .join(present, EVENT_KEY, "left_anti")
             .groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("key_rows")))
@@ -140,13 +140,14 @@ def repeated_events(logs: dict[str, DataFrame]) -> DataFrame:
 
 def bad_event_dates(logs: dict[str, DataFrame]) -> DataFrame:
     """Quarantine: events whose date is NULL or not a real ``MM/dd/yyyy HH:mm:ss`` time."""
-    events = log_events(logs)
-    return events.where(event_time(F.col("date")).isNull()).select("source", "id", "date")
+    events = log_events(logs, dedupe=False)
+    bad = events.where(event_time(F.col("date")).isNull()).select("source", "id", "date")
+    # Copies share their id, so deduplicating after the filter is exact and cheaper.
+    return bad.dropDuplicates(EVENT_KEY)
 
 
 def unknown_activities(logs: dict[str, DataFrame]) -> DataFrame:
     """Device and logon activity values outside their two words (NULL counted)."""
     parts = {k: logs[k] for k in ACTIVITY_WORD_CODES if k in logs}
-    events = log_events(parts)
-    return (events.where(F.col("code").isNull())
-            .groupBy("source", "activity").agg(F.count(F.lit(1)).alias("events")))
+    unknown = log_events(parts, dedupe=False).where(F.col("code").isNull()).dropDuplicates(EVENT_KEY)
+    return unknown.groupBy("source", "activity").agg(F.count(F.lit(1)).alias("events"))
