@@ -130,9 +130,21 @@ def encode_first_seen(flows: DataFrame, order_col: str = "flow_id") -> tuple[Dat
     return encoded, dictionary
 
 
+def distinct_labels(flows: DataFrame) -> DataFrame:
+    """The set of non-NULL class names."""
+    return labelled(flows).select("label").distinct()
+
+
+def decode_labels(rows: DataFrame, dictionary: DataFrame, code_col: str, out_col: str) -> DataFrame:
+    """Replace class codes by names through a (label, code) dictionary; codes
+    missing from the dictionary give NULL. The dictionary has one row per class."""
+    names = dictionary.select(F.col("code").alias("__code"), F.col("label").alias(out_col))
+    return (rows.join(names, F.col(code_col) == F.col("__code"), "left").drop("__code"))
+
+
 def encode_sorted(flows: DataFrame) -> DataFrame:
     """Dictionary of classes coded 0..K-1 in code-point order."""
-    labels = labelled(flows).select("label").distinct()
+    labels = distinct_labels(flows)
     return labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1)
                          .cast("int").alias("code"))
 

@@ -114,8 +114,11 @@ def chunk_text(chunks: DataFrame) -> DataFrame:
     return chunks.select(F.col("features").cast("string").alias("features"), "danger")
 
 
-def preview(df: DataFrame, keys: Sequence[str], n: int = 20) -> DataFrame:
-    """The ``n`` smallest rows by ``keys`` (a distributed top-k), in order."""
+def preview(df: DataFrame, keys: Sequence[str], n: int = 20, show_schema: bool = False) -> DataFrame:
+    """The ``n`` smallest rows by ``keys`` (a distributed top-k), in order.
+    With ``show_schema`` the table's schema is printed first."""
+    if show_schema:
+        print(df.schema.treeString())
     return df.orderBy(*keys).limit(n)
 
 

@@ -90,7 +90,7 @@ def sort_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seq.preview(_chunks(spark, data_dir), ["user", "day", "chunk_no"], 20)
+    return seq.preview(_chunks(spark, data_dir), ["user", "day", "chunk_no"], 20, show_schema=True)
 
 
 def user_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:

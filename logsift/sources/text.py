@@ -35,6 +35,18 @@ def read_answer_keys(spark: SparkSession, folder: str, glob: str = "*.csv") -> D
             .option("pathGlobFilter", glob).option("recursiveFileLookup", "true").csv(folder))
 
 
+def read_flagged_ids(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Flagged ids of one log kind from a folder written with one sub-folder
+    per kind (``source=<kind>``, headerless ``id`` files). A kind with no
+    folder gives an empty table of the same type."""
+    import os
+
+    path = f"{folder.rstrip('/')}/source={kind}"
+    if "://" not in path and not os.path.isdir(path):
+        return spark.createDataFrame([], "id string")
+    return spark.read.schema("id string").option("header", "false").csv(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, success_marker: bool = True,
               partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write CSV in parallel (one file per task). ``partition_by`` writes one

@@ -65,3 +65,12 @@ def test_positional_and_answer_key_readers(spark):
     headed = os.path.join(folder, "headed")
     write_csv(df, headed, header=True)
     assert read_csv_positional(spark, headed, "k long, s string, x double", header=True).count() == 2
+
+
+def test_flagged_ids_read_back_per_kind(spark, activity_out):
+    from logsift.sources.text import read_flagged_ids
+
+    out, report = activity_out
+    for kind, n in report["flagged_ids"].items():
+        assert read_flagged_ids(spark, f"{out}/flagged_ids", kind).count() == n
+    assert read_flagged_ids(spark, f"{out}/flagged_ids", "print").count() == 0
