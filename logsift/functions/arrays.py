@@ -18,7 +18,8 @@ def split_codes(text: Column, sep: str = ",") -> Column:
 
 
 def pairs_text(arr: Column) -> Column:
-    """Render an array of (feature, label) structs as ``[{151, 0}, {128, 1}]``."""
+    """Render an array of (feature, label) structs as ``[{151, 0}, {128, 1}]``;
+    a NULL token shows as ``null``."""
     return arr.cast("string")
 
 
@@ -27,8 +28,3 @@ def left_pad(arr: Column, width: int, element_type: str = "int") -> Column:
     missing = F.greatest(F.lit(width) - F.size(arr), F.lit(0))
     zeros = F.array_repeat(F.lit(0).cast(element_type), missing)
     return F.concat(zeros, arr.cast(f"array<{element_type}>"))
-
-
-def pair_labels_sum(arr: Column) -> Column:
-    """Sum of the ``label`` fields of an array of structs, as a long."""
-    return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x["label"].cast("long"))

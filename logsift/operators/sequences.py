@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.arrays import join_codes, left_pad, split_codes
+from logsift.functions.arrays import join_codes, left_pad, pairs_text, split_codes
 from logsift.operators.activity import sequenced
 from logsift.operators.ordering import (hash_prefix_bucket, positions_in_groups,
                                         second_bucket)
@@ -111,7 +111,7 @@ def risky_chunks(events: DataFrame, size: int = CHUNK_SIZE, distinct: bool = Tru
 
 def chunk_text(chunks: DataFrame) -> DataFrame:
     """The flat export form: pairs as text (``[{151, 0}, {128, 1}]``) and danger."""
-    return chunks.select(F.col("features").cast("string").alias("features"), "danger")
+    return chunks.select(pairs_text(F.col("features")).alias("features"), "danger")
 
 
 def preview(df: DataFrame, keys: Sequence[str], n: int = 20, show_schema: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from logsift.operators import activity as act
 from logsift.operators import flows as fl
 from logsift.operators import requests as rq
 from logsift.operators import sequences as seq
-from logsift.plans import activity_jobs, flow_jobs, request_jobs
+from logsift.plans import flow_jobs, request_jobs
 from logsift.sources.tables import read_logs, read_table
 from logsift.sources.text import read_csv_header, write_csv, write_table
 from logsift.streaming import requests as stream
