@@ -150,14 +150,14 @@ def encode_sorted(flows: DataFrame) -> DataFrame:
 
 
 def feature_moments(flows: DataFrame) -> DataFrame:
-    """Mean and population standard deviation of every feature, one row each."""
-    aggs = []
-    for i, name in enumerate(FEATURES):
-        v = feature_value(name)
-        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
-    wide = flows.agg(*aggs)
-    stack = ", ".join(f"'{name}', m{i}, s{i}" for i, name in enumerate(FEATURES))
-    return wide.selectExpr(f"stack({N_FEATURES}, {stack}) as (feature, mean, stddev)")
+    """Mean and population standard deviation of every feature, one row each.
+
+    The features are unpivoted and grouped by position: partial aggregation
+    leaves 78 small rows per task, and the generated code stays small (one
+    wide aggregate of 156 statistics compiles poorly)."""
+    return (flows.select(F.posexplode(feature_array()).alias("i", "v")).groupBy("i")
+            .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("stddev"))
+            .select(F.concat(F.lit("f"), F.col("i").cast("string")).alias("feature"), "mean", "stddev"))
 
 
 def standardize(flows: DataFrame, moments: DataFrame | None = None,
