@@ -8,8 +8,9 @@ second of the event time or the high bits of a random sort key:
 
 1. each (group, bucket) piece is gathered and sorted as one small array -
    one shuffle, spread over all tasks however large the group;
-2. a running sum of the piece sizes over each group's pieces (one small row
-   per piece, read from the same shuffle output) gives each piece's offset;
+2. the pieces are counted with a partial aggregate (one small row per piece
+   and task crosses the network), and a running sum of the counts over each
+   group's pieces gives each piece's offset;
 3. the pieces are exploded again with position = offset + place in piece.
 
 The result equals ``row_number()`` over the whole group, ties broken by the
@@ -54,9 +55,9 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Se
     fields = order_cols + rest
     keys = group_cols + [_BUCKET]
     item = F.struct(*[F.col(f"`{c}`") for c in fields])
-    pieces = (df.withColumn(_BUCKET, bucket).groupBy(*keys)
-              .agg(F.array_sort(F.collect_list(item)).alias(_ITEMS)))
-    sizes = pieces.select(*keys, F.size(_ITEMS).cast("long").alias(_ROWS))
+    staged = df.withColumn(_BUCKET, bucket)
+    pieces = staged.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(_ITEMS))
+    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     sizes = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))

@@ -123,28 +123,36 @@ def preview(df: DataFrame, keys: Sequence[str], n: int = 20, show_schema: bool =
 
 
 def code_windows(events: DataFrame, group_cols: Sequence[str] = USER_DAY, n: int = WINDOW_SIZE,
-                 include_last: bool = False, block: int = 4096) -> DataFrame:
+                 include_last: bool = False, pad_short: bool = False, block: int = 4096) -> DataFrame:
     """Distinct stride-1 windows of ``n`` consecutive non-null codes per group.
 
     A group of length L gives windows starting at 1 .. L-n (``include_last``
-    adds the one ending at the last code, L-n+1). Positions are cut into
-    blocks of ``block``; each block also receives the first n-1 rows of the
-    next block, so a window never needs rows from two tasks.
+    adds the one ending at the last code, L-n+1). With ``pad_short`` a group
+    shorter than ``n`` gives one window, left-padded with zeros.
+
+    Positions are cut into blocks of ``block``; every row is emitted for its
+    own block and, if it is among a block's first n-1 rows, also for the
+    previous block, so a window never needs rows from two tasks and the
+    input is read once.
     """
     group_cols = list(group_cols)
     coded = events.where(F.col("activity").isNotNull())
     placed = positions_in_groups(sequenced(coded), group_cols, SEQUENCE_ORDER,
                                  second_bucket(F.col("ts")), "pos", "len")
-    placed = placed.select(*group_cols, "pos", "len", F.col("activity").alias("code"))
-    placed = placed.withColumn("_blk", F.floor((F.col("pos") - 1) / block))
-    halo = (placed.where((((F.col("pos") - 1) % block) < n - 1) & (F.col("_blk") > 0))
-            .withColumn("_blk", F.col("_blk") - 1))
-    both = placed.withColumn("_own", F.lit(True)).unionByName(halo.withColumn("_own", F.lit(False)))
+    own = F.floor((F.col("pos") - 1) / block)
+    in_halo = (((F.col("pos") - 1) % block) < n - 1) & (own > 0)
+    blocks = F.when(in_halo, F.array(own, own - 1)).otherwise(F.array(own))
+    rows = placed.select(*group_cols, "pos", "len", F.col("activity").alias("code"),
+                         own.alias("_own"), F.explode(blocks).alias("_blk"))
     frame = Window.partitionBy(*group_cols, "_blk").orderBy("pos").rowsBetween(0, n - 1)
     last_start = F.col("len") - n + (1 if include_last else 0)
-    wins = (both.withColumn("_win", F.collect_list("code").over(frame))
-            .where(F.col("_own") & (F.col("pos") <= last_start)))
-    return wins.select(*group_cols, join_codes(F.col("_win")).alias("actions")).distinct()
+    keep = F.col("pos") <= last_start
+    if pad_short:
+        keep = keep | ((F.col("len") < n) & (F.col("pos") == 1))
+    wins = (rows.withColumn("_win", F.collect_list("code").over(frame))
+            .where((F.col("_own") == F.col("_blk")) & keep))
+    window = left_pad(F.col("_win"), n) if pad_short else F.col("_win")
+    return wins.select(*group_cols, join_codes(window).alias("actions")).distinct()
 
 
 def windows_from_text(stored: DataFrame, n: int = WINDOW_SIZE, include_last: bool = False,
@@ -166,17 +174,7 @@ def windows_from_text(stored: DataFrame, n: int = WINDOW_SIZE, include_last: boo
 def padded_windows(events: DataFrame, n: int = 5, group_cols: Sequence[str] = USER_DAY) -> DataFrame:
     """Windows of ``n`` codes, the last one included; a group with fewer than
     ``n`` codes gives one window left-padded with zeros."""
-    group_cols = list(group_cols)
-    full = code_windows(events, group_cols, n, include_last=True)
-    coded = sequenced(events.where(F.col("activity").isNotNull()))
-    counts = coded.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_len"))
-    short_groups = counts.where(F.col("_len") < n).drop("_len")
-    short = _ordered_field(coded.join(short_groups, group_cols, "left_semi"), group_cols,
-                           {"code": F.col("activity")})
-    short = short.select(*group_cols,
-                         join_codes(left_pad(F.transform("_seq", lambda x: x["code"]), n))
-                         .alias("actions"))
-    return full.unionByName(short)
+    return code_windows(events, group_cols, n, include_last=True, pad_short=True)
 
 
 # ---------------------------------------------------------------- statistics
@@ -251,16 +249,20 @@ def danger_histogram(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("danger").agg(F.count(F.lit(1)).alias("chunks"))
 
 
-def user_day_risk(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per sequenced user-day: events, flagged events, kept chunks, top danger."""
-    per_day = sequenced(events).groupBy(*USER_DAY).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("label").cast("long").alias("flagged"))
-    per_chunk = chunks.groupBy(*USER_DAY).agg(F.count(F.lit(1)).alias("chunks"),
-                                              F.max("danger").alias("max_danger"))
-    return (per_day.join(per_chunk, USER_DAY, "left")
-            .select(*USER_DAY, "events", "flagged",
-                    F.coalesce("chunks", F.lit(0)).cast("long").alias("chunks"),
-                    F.coalesce("max_danger", F.lit(0)).cast("long").alias("max_danger")))
+def user_day_risk(events: DataFrame) -> DataFrame:
+    """Per sequenced user-day: events, flagged events, kept chunks, top danger.
+
+    One pass over the chunks: identical chunks of a day are grouped with
+    their number of copies, so the day's events and flags are sums over the
+    distinct chunks weighted by copies."""
+    chunks = all_chunks(events)
+    uniq = (chunks.groupBy(*USER_DAY, "features")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("danger").alias("danger")))
+    return uniq.groupBy(*USER_DAY).agg(
+        F.sum(F.size("features") * F.col("copies")).cast("long").alias("events"),
+        F.sum(F.col("danger") * F.col("copies")).cast("long").alias("flagged"),
+        F.count(F.lit(1)).cast("long").alias("chunks"),
+        F.max("danger").cast("long").alias("max_danger"))
 
 
 def top_risky_users(events: DataFrame, k: int = 10) -> DataFrame:

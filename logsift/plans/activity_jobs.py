@@ -93,8 +93,7 @@ def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _events(spark, data_dir)
-    return seq.user_day_risk(events, seq.risky_chunks(events))
+    return seq.user_day_risk(_events(spark, data_dir))
 
 
 def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
