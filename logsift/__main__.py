@@ -19,10 +19,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder holding the source tables")
     parser.add_argument("--out", required=True, help="new folder for the written tables")
+    parser.add_argument("--answer-keys", default=None,
+                        help="activity: folder of headerless answer-key files instead of the table")
+    parser.add_argument("--captures", nargs="*", default=None,
+                        help="flows: headed capture CSV files instead of the flows table")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"logsift-{args.job}")
-    print(json.dumps(run(spark, args.job, args.data, args.out), default=str, indent=2))
+    extra = {}
+    if args.job == "activity" and args.answer_keys:
+        extra["answer_key_dir"] = args.answer_keys
+    if args.job == "flows" and args.captures:
+        extra["capture_files"] = args.captures
+    print(json.dumps(run(spark, args.job, args.data, args.out, **extra), default=str, indent=2))
 
 
 if __name__ == "__main__":

@@ -16,14 +16,20 @@ from logsift.operators import requests as rq
 from logsift.operators import sequences as seq
 from logsift.plans import flow_jobs, request_jobs
 from logsift.sources.tables import read_logs, read_table
-from logsift.sources.text import read_csv_header, write_csv, write_table
+from logsift.sources.text import (read_answer_keys, read_captures, read_csv_header, write_csv,
+                                  write_table)
 from logsift.streaming import requests as stream
 
 
-def export_activity(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def export_activity(spark: SparkSession, data_dir: str, out_dir: str,
+                    answer_key_dir: str | None = None) -> dict:
     """Flagged ids per log kind, the unified labelled table, its quarantine,
-    stored sequences, windows read back from them, and the chunk export."""
-    keys = read_table(spark, data_dir, "answer_keys")
+    stored sequences, windows read back from them, and the chunk export.
+
+    The answer key is the ``answer_keys`` table, or every headerless file of
+    ``answer_key_dir`` when given (first two fields: log kind and id)."""
+    keys = (read_answer_keys(spark, answer_key_dir) if answer_key_dir
+            else read_table(spark, data_dir, "answer_keys"))
     logs = read_logs(spark, data_dir)
     flagged = act.flagged_ids(keys)
     write_csv(flagged, f"{out_dir}/flagged_ids", header=False, partition_by=["source"])
@@ -43,10 +49,13 @@ def export_activity(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     return {"flagged_ids": ids_per_kind, "longest_sequence": lengths["longest"]}
 
 
-def export_flows(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def export_flows(spark: SparkSession, data_dir: str, out_dir: str,
+                 capture_files: list[str] | None = None) -> dict:
     """The merged captures as headerless text, per-class balanced tables, the
-    combined balanced table, the first-seen encoding and a 3% sample."""
-    flows = read_table(spark, data_dir, "flows")
+    combined balanced table, the first-seen encoding and a 3% sample.
+
+    Flows come from the ``flows`` table, or from headed capture CSV files."""
+    flows = read_captures(spark, capture_files) if capture_files else read_table(spark, data_dir, "flows")
     kept = fl.clean(flows, "literal")
     write_csv(kept, f"{out_dir}/merged", header=False)
     labelled = fl.labelled(kept)
@@ -79,6 +88,8 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     added.write.mode("append").parquet(store_dir)
     table = spark.read.parquet(store_dir).repartitionByRange(8, "req_id")
     write_csv(table, f"{out_dir}/request_store_text", header=False)
+    write_table(request_jobs.update_where_requests(spark, data_dir), f"{out_dir}/request_store_renamed")
+    write_table(request_jobs.delete_where_requests(spark, data_dir), f"{out_dir}/request_store_pruned")
     reasons = stream.read_batches(spark, rejects_dir, request_jobs.REJECTS_SCHEMA) \
         .groupBy("reason").count().collect()
     return {"stored_rows": table.count(), "rejects": {r["reason"]: r["count"] for r in reasons}}
@@ -87,5 +98,5 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 JOBS = {"activity": export_activity, "flows": export_flows, "requests": export_requests}
 
 
-def run(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> dict:
-    return JOBS[job](spark, data_dir, out_dir)
+def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, **options) -> dict:
+    return JOBS[job](spark, data_dir, out_dir, **options)

@@ -35,6 +35,26 @@ def read_answer_keys(spark: SparkSession, folder: str, glob: str = "*.csv") -> D
             .option("pathGlobFilter", glob).option("recursiveFileLookup", "true").csv(folder))
 
 
+# Positional fields of a capture file: 78 features (f14 and f15 kept as text,
+# they hold words such as NaN or Infinity) and the class label.
+CAPTURE_FIELDS = ", ".join(
+    f"f{i} {'string' if i in (14, 15) else 'double'}" for i in range(78)) + ", label string"
+
+
+def read_captures(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Headed flow-capture CSV files as one flows table.
+
+    Fields are taken by position (the header row is skipped, never read as
+    data); ``capture`` is the file name without its extension and
+    ``flow_id`` a unique number per flow."""
+    from pyspark.sql import functions as F
+
+    raw = read_csv_header(spark, paths, CAPTURE_FIELDS)
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
+    return raw.select(F.monotonically_increasing_id().alias("flow_id"), name.alias("capture"),
+                      *[F.col(f"f{i}") for i in range(78)], "label")
+
+
 def read_flagged_ids(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Flagged ids of one log kind from a folder written with one sub-folder
     per kind (``source=<kind>``, headerless ``id`` files). A kind with no

@@ -74,3 +74,24 @@ def test_flagged_ids_read_back_per_kind(spark, activity_out):
     for kind, n in report["flagged_ids"].items():
         assert read_flagged_ids(spark, f"{out}/flagged_ids", kind).count() == n
     assert read_flagged_ids(spark, f"{out}/flagged_ids", "print").count() == 0
+
+
+def test_capture_files_read_positionally(spark):
+    from logsift.operators import flows as fl
+    from logsift.sources.text import read_captures
+
+    folder = tempfile.mkdtemp(prefix="captures-", dir=spark.conf.get("spark.checkpoint.dir"))
+    header = ",".join([f" Feature {i}" for i in range(78)] + [" Label"])
+    # Made-up capture rows: one clean, one with the literal dirty words.
+    clean = ",".join(["1"] * 14 + ["2.5", "3"] + ["0"] * 62 + ["BENIGN"])
+    dirty = ",".join(["1"] * 14 + ["Nan", "Infinity"] + ["0"] * 62 + ["dos – flood"])
+    for name, rows in (("cap-mon.csv", [clean, dirty]), ("cap-tue.csv", [clean])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *rows]) + "\n")
+    flows = read_captures(spark, [os.path.join(folder, "cap-mon.csv"), os.path.join(folder, "cap-tue.csv")])
+    rows = flows.collect()
+    assert len(rows) == 3
+    assert sorted(r["capture"] for r in rows) == ["cap-mon", "cap-mon", "cap-tue"]
+    assert len({r["flow_id"] for r in rows}) == 3
+    assert {r["label"] for r in rows} == {"BENIGN", "dos – flood"}
+    assert fl.clean(flows, "literal").count() == 2
