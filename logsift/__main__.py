@@ -31,7 +31,10 @@ def main(argv: list[str] | None = None) -> None:
         extra["answer_key_dir"] = args.answer_keys
     if args.job == "flows" and args.captures:
         extra["capture_files"] = args.captures
-    print(json.dumps(run(spark, args.job, args.data, args.out, **extra), default=str, indent=2))
+    try:
+        print(json.dumps(run(spark, args.job, args.data, args.out, **extra), default=str, indent=2))
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
