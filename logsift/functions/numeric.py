@@ -21,8 +21,3 @@ def is_finite_decimal(text: Column) -> Column:
     value = text.try_cast("double")
     ok = text.rlike(DECIMAL_SHAPE) & (F.abs(value) < F.lit(float("inf")))
     return F.coalesce(ok, F.lit(False))
-
-
-def is_finite(value: Column) -> Column:
-    """True for a finite, non-NULL double."""
-    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
