@@ -111,6 +111,27 @@ def flagged_counts_by_source(answer_keys: DataFrame, logs: dict[str, DataFrame])
                       for c in ("key_rows", "flagged_ids", "matched_ids")]))
 
 
+def scenario_coverage(answer_keys: DataFrame, events: DataFrame) -> DataFrame:
+    """Per answer-key file: its rows, the distinct flagged events it names that
+    exist in the logs, and the users and days those events cover.
+
+    ``events`` is the encoded event table (one row per (source, id))."""
+    keys = answer_keys.where(known_kind())
+    rows = keys.groupBy("key_file").agg(F.count(F.lit(1)).alias("key_rows"))
+    named = keys.select("key_file", *EVENT_KEY).distinct()
+    found = named.join(events.select(*EVENT_KEY, "user", "day"), EVENT_KEY)
+    cover = found.groupBy("key_file").agg(
+        F.count(F.lit(1)).alias("flagged_events"),
+        F.count_distinct("user").alias("users"),
+        F.count_distinct("day").alias("days"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return (rows.join(cover, "key_file", "left")
+            .select("key_file", "key_rows",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("flagged_events", "users", "days")],
+                    "first_day", "last_day"))
+
+
 def orphan_answer_keys(answer_keys: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
     """Answer-key entries of a known kind whose id is in no row of that kind's log."""
     present = log_events(logs, dedupe=False).select(*EVENT_KEY)

@@ -100,6 +100,13 @@ def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.top_risky_users(_events(spark, data_dir), 10)
 
 
+def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per answer-key file: rows, flagged events found, users and days covered."""
+    keys = read_table(spark, data_dir, "answer_keys")
+    events = act.unified_events(read_logs(spark, data_dir), keys)
+    return act.scenario_coverage(keys, events)
+
+
 def orphan_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.orphan_answer_keys(read_table(spark, data_dir, "answer_keys"), read_logs(spark, data_dir))
 
@@ -347,6 +354,20 @@ SELECT CAST(row_number() OVER (ORDER BY flagged DESC, events DESC, "user") AS IN
 FROM t ORDER BY rank LIMIT 10
 """
 
+SCENARIO_COVERAGE_SQL = f"""
+WITH {EVENTS_CTE},
+k AS (SELECT * FROM answer_keys WHERE source IN ('logon', 'device', 'email', 'file', 'http')),
+r AS (SELECT key_file, count(*) AS key_rows FROM k GROUP BY key_file),
+f AS (SELECT DISTINCT k.key_file, l.source, l.id, l."user", l.day
+      FROM k JOIN lab l ON k.source = l.source AND k.id = l.id),
+c AS (SELECT key_file, count(*) AS flagged_events, count(DISTINCT "user") AS users,
+        count(DISTINCT day) AS days, min(day) AS first_day, max(day) AS last_day
+      FROM f GROUP BY key_file)
+SELECT r.key_file, r.key_rows, coalesce(c.flagged_events, 0) AS flagged_events,
+  coalesce(c.users, 0) AS users, coalesce(c.days, 0) AS days, c.first_day, c.last_day
+FROM r LEFT JOIN c ON r.key_file = c.key_file
+"""
+
 ORPHAN_ANSWER_KEYS_SQL = """
 WITH present AS (
   SELECT 'logon' AS source, id FROM logon_log UNION SELECT 'device', id FROM device_log
