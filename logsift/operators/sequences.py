@@ -70,9 +70,14 @@ def sort_sequences(sequences: DataFrame, keys: Sequence[str] = ("user", "day"))
 
 
 def sequence_positions(events: DataFrame, group_cols: Sequence[str] = USER_DAY,
-                       size_col: str | None = None) -> DataFrame:
-    """Sequenced events with ``pos``, their exact 1-based place in the group."""
-    return positions_in_groups(sequenced(events), group_cols, SEQUENCE_ORDER,
+                       size_col: str | None = None,
+                       keep: Sequence[str] = ("feature", "label")) -> DataFrame:
+    """Sequenced events with ``pos``, their exact 1-based place in the group.
+
+    Only the group, order and ``keep`` columns travel through the ranking
+    shuffle (fields inside the gathered pieces cannot be pruned later)."""
+    cols = list(dict.fromkeys([*group_cols, *SEQUENCE_ORDER, *keep]))
+    return positions_in_groups(sequenced(events).select(*cols), group_cols, SEQUENCE_ORDER,
                                second_bucket(F.col("ts")), "pos", size_col)
 
 
@@ -137,8 +142,7 @@ def code_windows(events: DataFrame, group_cols: Sequence[str] = USER_DAY, n: int
     """
     group_cols = list(group_cols)
     coded = events.where(F.col("activity").isNotNull())
-    placed = positions_in_groups(sequenced(coded), group_cols, SEQUENCE_ORDER,
-                                 second_bucket(F.col("ts")), "pos", "len")
+    placed = sequence_positions(coded, group_cols, "len", keep=("activity",))
     own = F.floor((F.col("pos") - 1) / block)
     in_halo = (((F.col("pos") - 1) % block) < n - 1) & (own > 0)
     blocks = F.when(in_halo, F.array(own, own - 1)).otherwise(F.array(own))
