@@ -190,6 +190,7 @@ def user_day_lengths(events: DataFrame, codes_only: bool) -> DataFrame:
 
 
 def sequence_length_stats(events: DataFrame) -> DataFrame:
+    """Longest, shortest and mean number of codes per user-day sequence."""
     lengths = user_day_lengths(events, codes_only=True)
     return lengths.agg(F.max("n").cast("int").alias("max_len"),
                        F.min("n").cast("int").alias("min_len"),
@@ -197,6 +198,7 @@ def sequence_length_stats(events: DataFrame) -> DataFrame:
 
 
 def daily_activity_stats(events: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum events per user-day (unknown actions count)."""
     lengths = user_day_lengths(events, codes_only=False)
     return lengths.agg(F.avg("n").alias("mean_events"),
                        F.min("n").cast("long").alias("min_events"),
@@ -245,11 +247,13 @@ def user_hour_profile(events: DataFrame, day_start: int = 6, day_end: int = 20)
 
 
 def token_counts(events: DataFrame) -> DataFrame:
+    """Events and flagged events per action-hour token."""
     return (events.where(F.col("feature").isNotNull()).groupBy("feature")
             .agg(F.count(F.lit(1)).alias("events"), F.sum("label").cast("long").alias("flagged")))
 
 
 def danger_histogram(chunks: DataFrame) -> DataFrame:
+    """Number of chunks per danger value."""
     return chunks.groupBy("danger").agg(F.count(F.lit(1)).alias("chunks"))
 
 

@@ -23,19 +23,25 @@ def answer_key_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log kind: answer-key rows, distinct flagged ids, and flagged ids present in that log
+    (all five kinds, zero-filled)."""
     return act.flagged_counts_by_source(read_table(spark, data_dir, "answer_keys"),
                                         read_logs(spark, data_dir))
 
 
 def unified_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled, encoded row per event of the five logs: parsed time, day, hour, action code,
+    token and flag."""
     return _events(spark, data_dir)
 
 
 def action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user-day's action codes in time order, comma-joined."""
     return seq.action_sequences(_events(spark, data_dir))
 
 
 def labelled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user-day's (token, flag) pairs in time order."""
     return seq.labelled_sequences(_events(spark, data_dir))
 
 
@@ -45,58 +51,74 @@ def risky_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct chunks as flat text rows with their danger, user and day left out."""
     return seq.chunk_text(_chunks(spark, data_dir))
 
 
 def action_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sliding windows of ten codes per user-day; the window ending at the last code is
+    not made."""
     return seq.code_windows(_events(spark, data_dir))
 
 
 def action_windows_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sliding windows of ten codes per user-day, the last window included."""
     return seq.code_windows(_events(spark, data_dir), include_last=True)
 
 
 def padded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct windows of five codes per user-day; shorter days give one zero-padded window."""
     return seq.padded_windows(_events(spark, data_dir), 5)
 
 
 def user_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of 32 (token, flag) pairs over each user's whole history, with danger;
+    repeats kept."""
     return seq.all_chunks(_events(spark, data_dir), ["user"])
 
 
 def user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sliding windows of ten codes over each user's whole history."""
     return seq.code_windows(_events(spark, data_dir), ["user"])
 
 
 def all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk of 32 (token, flag) pairs per user-day, repeats kept, with danger."""
     return seq.all_chunks(_events(spark, data_dir))
 
 
 def sequence_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest, shortest and mean length of the user-day code sequences."""
     return seq.sequence_length_stats(_events(spark, data_dir))
 
 
 def daily_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum and maximum events per user-day."""
     return seq.daily_activity_stats(_events(spark, data_dir))
 
 
 def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every event, its user-day's codes up to and including its second."""
     return seq.running_history(_events(spark, data_dir))
 
 
 def sort_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled user-day sequences in user, then day order."""
     return seq.sort_sequences(seq.labelled_sequences(_events(spark, data_dir)))
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty risky chunks by user, day and chunk number; prints the table's schema."""
     return seq.preview(_chunks(spark, data_dir), ["user", "day", "chunk_no"], 20, show_schema=True)
 
 
 def user_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user-day: events, flagged events, distinct chunks and the highest chunk danger."""
     return seq.user_day_risk(_events(spark, data_dir))
 
 
 def top_risky_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most flagged events, ranked."""
     return seq.top_risky_users(_events(spark, data_dir), 10)
 
 
@@ -108,38 +130,47 @@ def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer-key entries of a known kind whose id is in no row of that kind's log."""
     return act.orphan_answer_keys(read_table(spark, data_dir, "answer_keys"), read_logs(spark, data_dir))
 
 
 def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids found in two or more rows of a log, with copies and whether the copies agree."""
     return act.repeated_events(read_logs(spark, data_dir))
 
 
 def bad_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of events whose date is missing or not a real month-first time."""
     return act.bad_event_dates(read_logs(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and flagged events per action-hour token."""
     return seq.token_counts(_events(spark, data_dir))
 
 
 def danger_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct risky chunks per danger value."""
     return seq.danger_histogram(_chunks(spark, data_dir))
 
 
 def approx_sequence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of events per user-day."""
     return seq.approx_length_quantiles(_events(spark, data_dir))
 
 
 def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct active users per day (HyperLogLog++)."""
     return seq.approx_distinct_users_per_day(_events(spark, data_dir))
 
 
 def unknown_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and logon activity values that map to no action code, with counts."""
     return act.unknown_activities(read_logs(spark, data_dir))
 
 
 def flagged_day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and flags, in order, of the user-days that hold a flagged event."""
     return seq.flagged_day_sequences(_events(spark, data_dir))
 
 
@@ -149,10 +180,12 @@ def user_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risky chunk as a zero-padded 32-wide token vector with a binary target."""
     return seq.chunk_vectors(_chunks(spark, data_dir))
 
 
 def shuffled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch number of every chunk in each of 20 seeded shuffles into batches of 20."""
     vectors = seq.chunk_vectors(_chunks(spark, data_dir))
     return seq.shuffled_batches(vectors, ["user", "day", "chunk_no"], epochs=20, batch_size=20)
 

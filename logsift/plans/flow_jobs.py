@@ -22,62 +22,76 @@ def flow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_nonfinite_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows whose two text rate fields are finite numbers, features as doubles."""
     return fl.as_vectors(fl.clean(_flows(spark, data_dir), "finite"), "capture")
 
 
 def flow_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finite-cleaned, labelled flows as a 78-value feature vector and the class."""
     return fl.as_vectors(fl.labelled(fl.clean(_flows(spark, data_dir), "finite")))
 
 
 def balanced_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literal-cleaned, labelled flows with every class doubled up to at least 3,000 rows."""
     kept = fl.labelled(fl.clean(_flows(spark, data_dir), "literal"))
     return (fl.oversample(kept)
             .select("flow_id", "copy_no", "capture", fl.feature_array().alias("features"), "label"))
 
 
 def oversample_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: kept rows, doubling factor and rows after oversampling."""
     return fl.oversample_plan(fl.labelled(fl.clean(_flows(spark, data_dir), "literal")))
 
 
 def flow_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per class, raw and after each cleaning mode, most frequent first."""
     return fl.class_counts(_flows(spark, data_dir))
 
 
 def capture_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per capture file and class."""
     return fl.capture_class_counts(_flows(spark, data_dir))
 
 
 def flow_dirt_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture file: rows, rows each cleaning mode drops, and unlabelled rows."""
     return fl.dirt_by_capture(_flows(spark, data_dir))
 
 
 def duplicate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of flows repeating the same features and class under different numbers."""
     return fl.duplicate_groups(_flows(spark, data_dir))
 
 
 def encode_labels_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class codes given in order of first appearance along flow_id."""
     encoded, _ = fl.encode_first_seen(_flows(spark, data_dir))
     return encoded.select("flow_id", "label", "code")
 
 
 def encode_labels_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary of classes coded 0..K-1 in code-point order."""
     return fl.encode_sorted(_flows(spark, data_dir))
 
 
 def flow_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of every feature of the clean flows."""
     return fl.feature_moments(fl.clean(_flows(spark, data_dir), "finite"))
 
 
 def standardize_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of all 78 features of the clean flows."""
     return fl.standardize(fl.clean(_flows(spark, data_dir), "finite")).select("flow_id", "z")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of the labelled clean flows, exact per class."""
     kept = fl.labelled(fl.clean(_flows(spark, data_dir), "finite"))
     return fl.stratified_split(kept, 0.8, SPLIT_SEED).select("flow_id", "label", "part")
 
 
 def sample_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 3% Bernoulli sample of all flows."""
     return fl.sample(_flows(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED).select(
         "flow_id", "capture", "label")
 

@@ -29,6 +29,7 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of rejected request messages with the first failing reason."""
     return rq.rejected(_inspected(spark, data_dir))
 
 
@@ -38,6 +39,7 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unexpected top-level keys of request messages and how many messages carry each."""
     return rq.unknown_keys(_inspected(spark, data_dir))
 
 
@@ -55,6 +57,7 @@ def ingest_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the counting stream over everything available; return requests per host and method."""
     out = fresh_dir(spark, "request-counts")
     query = stream.start_counts(_raw_stream(spark, data_dir), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
@@ -62,6 +65,7 @@ def request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_requests_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored request table plus every accepted message not stored yet."""
     return rq.append_requests(_store(spark, data_dir), rq.accepted(_inspected(spark, data_dir)))
 
 
@@ -77,15 +81,18 @@ def append_to_store_table(spark: SparkSession, store_dir: str, requests_dir: str
 
 
 def update_where_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored request table with the portal host renamed."""
     store = _store(spark, data_dir)
     return rq.update_where(store, F.col("host") == F.lit(OLD_HOST), {"host": F.lit(NEW_HOST)})
 
 
 def delete_where_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored request table without DELETE requests (unknown methods stay)."""
     return rq.delete_where(_store(spark, data_dir), F.col("method") == F.lit(DELETE_METHOD))
 
 
 def lookup_first_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first stored POST request to the portal host, if any."""
     cond = (F.col("host") == F.lit(LOOKUP_HOST)) & (F.col("method") == F.lit(LOOKUP_METHOD))
     return rq.lookup_first(_store(spark, data_dir), cond)
 

@@ -48,7 +48,10 @@ def start_ingest(stream: DataFrame, accepted_dir: str, rejects_dir: str, checkpo
     inspected = rq.inspect_requests(stream)
     writer = (inspected.writeStream.foreachBatch(_batch_writer(accepted_dir, rejects_dir))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
@@ -64,7 +67,10 @@ def start_counts(stream: DataFrame, table_dir: str, checkpoint: str,
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
