@@ -48,15 +48,17 @@ def event_hour(date: Column, ts: Column) -> Column:
     return F.when(ts.isNotNull(), date.substr(12, 2).cast("int"))
 
 
-def activity_code(source: str, activity: Column | None = None) -> Column:
-    """Action code of one log kind; NULL for unknown words (exact match)."""
-    if source in SOURCE_CODES:
-        return F.lit(SOURCE_CODES[source]).cast("int")
-    words = ACTIVITY_WORD_CODES[source]
+def action_code(source: Column, activity: Column) -> Column:
+    """Action code of an event of any log kind, as one CASE over kind and word:
+    device and logon words are recoded (exact match), every email, file and
+    http event gets its log's code; NULL for an unknown word or kind."""
     expr = None
-    for word, code in words.items():
-        cond = activity == F.lit(word)
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
+    for kind, words in ACTIVITY_WORD_CODES.items():
+        for word, code in words.items():
+            cond = (source == F.lit(kind)) & (activity == F.lit(word))
+            expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
+    for kind, code in SOURCE_CODES.items():
+        expr = expr.when(source == F.lit(kind), F.lit(code))
     return expr.cast("int")
 
 

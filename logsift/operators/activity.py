@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.events import (ACTIVITY_WORD_CODES, action_hour_token, activity_code,
+from logsift.functions.events import (ACTIVITY_WORD_CODES, action_code, action_hour_token,
                                       event_day, event_hour, event_time)
 from logsift.sources.tables import LOG_KINDS
 
@@ -22,21 +22,21 @@ EVENT_KEY = ["source", "id"]
 
 
 def project_log(df: DataFrame, kind: str) -> DataFrame:
-    """One log in the common event shape: source, id, date, user, pc, activity
-    (the raw word, NULL for logs without one) and code (the action code)."""
+    """One log in the common event shape: source, id, date, user, pc and
+    activity (the raw word, NULL for logs without one)."""
     word = F.col("activity") if kind in ACTIVITY_WORD_CODES else F.lit(None).cast("string")
-    return df.select(F.lit(kind).alias("source"), "id", "date", "user", "pc",
-                     word.alias("activity"), activity_code(kind, word).alias("code"))
+    return df.select(F.lit(kind).alias("source"), "id", "date", "user", "pc", word.alias("activity"))
 
 
 def log_events(logs: dict[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    """Union of the logs, one row per (source, id).
+    """Union of the logs with their action ``code``, one row per (source, id).
 
     A log row repeated whole is one event; rows sharing an id are copies, so
     keeping any one of them is exact. The dedupe shuffles on (source, id),
     which is also the key of the answer-key join that follows.
     """
     events = reduce(DataFrame.unionByName, [project_log(df, kind) for kind, df in logs.items()])
+    events = events.withColumn("code", action_code(F.col("source"), F.col("activity")))
     return events.dropDuplicates(EVENT_KEY) if dedupe else events
 
 
