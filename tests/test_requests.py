@@ -135,3 +135,23 @@ def test_append_is_idempotent(spark, sf001):
     assert len(ids) == len(set(ids))
     appended = request_jobs.append_requests_to_store(spark, sf001)
     assert appended.count() == len(rows)
+
+
+def test_count_stream_restart_counts_each_message_once(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/requests_raw.parquet")
+    work = tempfile.mkdtemp(prefix="counts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    inbox = os.path.join(work, "inbox")
+    table, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
+
+    def run():
+        src = stream.message_stream(spark, inbox + "/*", file_glob="*.parquet")
+        stream.start_counts(src, table, checkpoint).awaitTermination()
+
+    raw.where("msg_id % 2 = 0").coalesce(1).write.parquet(f"{inbox}/part1")
+    run()
+    raw.where("msg_id % 2 = 1").coalesce(1).write.parquet(f"{inbox}/part2")
+    raw.where("msg_id % 4 = 0").coalesce(1).write.parquet(f"{inbox}/part3")
+    run()
+    got = spark.read.parquet(table)
+    want = rq.counts_by_host_method(request_jobs.accepted_requests(spark, sf001))
+    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
