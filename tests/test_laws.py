@@ -164,3 +164,10 @@ def test_hash_pieces_keep_order(spark, bits):
     got = positions_in_groups(df, ["g"], ["h"], hash_prefix_bucket(F.col("h"), bits), "pos")
     ordered = [r["h"] for r in got.orderBy("pos").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_labels_equal_matched_flagged_ids(spark, sf001):
+    events = activity_jobs.unified_activity_log(spark, sf001)
+    matched = activity_jobs.flagged_counts_by_source(spark, sf001).agg(F.sum("matched_ids")).first()[0]
+    assert events.agg(F.sum("label")).first()[0] == matched
+    assert events.count() == events.select("source", "id").distinct().count()
