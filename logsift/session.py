@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,14 +66,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty sub-folder of the work folder, unique to this call."""
-    base = work_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """Path of a new sub-folder of the work folder, unique to this call.
+
+    Only Spark's own writers create it, so any file system that Spark knows
+    can hold the work folder."""
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED_FLAG = "logsift.pyfiles.shipped"
@@ -80,18 +79,12 @@ _SHIPPED_FLAG = "logsift.pyfiles.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make ``logsift`` importable in Python workers (for pandas UDFs).
 
-    The package is zipped once per session into the shared work folder and
-    added with ``addPyFile``, so executors receive it whatever their paths."""
+    The package is zipped once per session and added with ``addPyFile``: the
+    session's driver serves the archive to its executors."""
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        staging = tempfile.mkdtemp(prefix="logsift-pyfiles-")
-    else:
-        staging = target
+    staging = tempfile.mkdtemp(prefix="logsift-pyfiles-")
     archive = shutil.make_archive(os.path.join(staging, "logsift"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="logsift")
     spark.sparkContext.addPyFile(archive)
