@@ -100,10 +100,12 @@ RULES = (
 def rule_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text") -> list[Rule]:
     """``rules`` by rejected documents per second, measured on a sample.
 
-    The sample is of at most SAMPLE_DOCS texts, the smallest by a hash, none
-    over SAMPLE_CHARS characters; it only decides the order."""
+    The sample is of at most SAMPLE_DOCS texts, drawn by a hash, none over
+    SAMPLE_CHARS characters; it only decides the order."""
+    chance = 2 * SAMPLE_DOCS / max(1, docs.count())
     sample = (docs.where(F.length(text) <= SAMPLE_CHARS).select(text)
-              .orderBy(F.xxhash64(text)).limit(SAMPLE_DOCS).toPandas()[text])
+              .where(F.shiftrightunsigned(F.xxhash64(text), 11) < int(min(1.0, chance) * 2**53))
+              .limit(SAMPLE_DOCS).toPandas()[text])
     gain = {}
     for rule in rules:
         began = time.process_time()

@@ -31,19 +31,17 @@ Cut = tuple[int, int]  # key hash and row hash of a range's first record
 LOWEST = -(2**63)
 
 
-def weighted_sample(records: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and estimated weights of a size-weighted sample of at most ``size`` records.
+def weighted_sample(records: DataFrame, total: int, samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and weights of a size-weighted sample of about ``samples`` records at most.
 
-    Priority sampling: a record's priority is its size over a uniform hash;
-    the largest priorities stay, and a record stands for the larger of its size
-    and the first priority that was left out."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("__key", "__row", F.lit(7)), 11) + 1) / F.lit(2.0**53)
-    top = (records.select("__key", "__row", F.col("__size").cast("double").alias("w"),
-                          (F.col("__size") / uniform).alias("p"))
-           .orderBy(F.desc("p"), "__key", "__row").limit(size + 1).toPandas())
-    floor = top["p"].iloc[size] if len(top) > size else 0.0
-    top = top.iloc[:size].sort_values(["__key", "__row"])
-    return top[["__key", "__row"]].to_numpy(np.int64).reshape(-1, 2), np.maximum(top["w"].to_numpy(), floor)
+    ``total`` is the size of all records. Threshold sampling: a record is drawn
+    with a chance of its size over ``total / samples``, surely from there on,
+    and stands for the larger of both."""
+    step = total / samples
+    uniform = F.shiftrightunsigned(F.xxhash64("__key", "__row", F.lit(7)), 11) / F.lit(2.0**53)
+    drawn = (records.where(uniform * step < F.col("__size")).select("__key", "__row", "__size").toPandas()
+             .sort_values(["__key", "__row"]))
+    return drawn[["__key", "__row"]].to_numpy(np.int64), np.maximum(drawn["__size"].to_numpy(np.float64), step)
 
 
 def quantile_cuts(keys: np.ndarray, weights: np.ndarray, ranges: int, together: int,
@@ -121,7 +119,7 @@ def shard_records(records: DataFrame, shards: int, key: str, size: str, row: lis
     total = records.agg(F.sum("__size")).first()[0] or 0
     ranges = int(min(MAX_RANGES, max(RANGES_PER_SHARD * shards, total // RANGE_BYTES)))
     together = ranges // shards // 4
-    cuts = quantile_cuts(*weighted_sample(records, ranges * SAMPLES_PER_RANGE), ranges, together)
+    cuts = quantile_cuts(*weighted_sample(records, max(total, 1), ranges * SAMPLES_PER_RANGE), ranges, together)
     while True:
         ordered = sorted(cuts)
         found = range_sizes(records, ordered)
@@ -132,7 +130,7 @@ def shard_records(records: DataFrame, shards: int, key: str, size: str, row: lis
             break
         again = records.where(range_of(ordered)("__key", "__row").isin(over["range"].tolist()))
         parts = len(over) + int(2 * over["size"].sum() * ranges // total)
-        cuts |= quantile_cuts(*weighted_sample(again, parts * SAMPLES_PER_RANGE), parts, together,
+        cuts |= quantile_cuts(*weighted_sample(again, int(over["size"].sum()), parts * SAMPLES_PER_RANGE), parts, together,
                               frozenset(over["first"][over["first"] == over["last"]].tolist()))
         if len(cuts) == len(ordered):
             break
