@@ -111,8 +111,30 @@ def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             starts = np.concatenate([np.arange(b, b + n) for b, n in zip(begin, windows)])
             start, count, first, whole = find(np.frombuffer(data, np.uint8), starts)
             part = np.searchsorted(begin, start, "right") - 1
-            yield pd.DataFrame({"doc": doc[row[part]], "twin": twin[row[part]], "start": start - begin[part] + at[part],
-                                "windows": count, "first": first, "whole": whole})
+            yield settle_repeats(pd.DataFrame({
+                "doc": doc[row[part]], "twin": twin[row[part]], "start": start - begin[part] + at[part],
+                "windows": count, "first": first, "whole": whole}))
+
+
+def settle_repeats(runs: pd.DataFrame) -> pd.DataFrame:
+    """Mark runs of a slice that an equal one precedes in it, by a negative number of windows.
+
+    They are settled, so they need not meet the others under their first digit:
+    a line that fills a third of the corpus is no hot key. Neighbours are joined."""
+    order = runs.sort_values(["first", "whole", *ID, "start"]).reset_index()
+    same = order[["first", "whole"]].eq(order[["first", "whole"]].shift()).all(axis=1).to_numpy()
+    leader = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    place = order[[*ID, "start"]].to_numpy()
+    settled = np.zeros(len(runs), bool)
+    settled[order["index"]] = same & (place != place[leader]).any(axis=1)
+    if not settled.any():
+        return runs
+    done = runs[settled]
+    joined = (done[ID].eq(done[ID].shift()).all(axis=1) & (done["start"] == (done["start"] + done["windows"]).shift()))
+    total = done["windows"].groupby((~joined).cumsum().to_numpy()).sum().to_numpy()
+    done = done[~joined].assign(windows=-total)
+    number = done["doc"].to_numpy().view(np.uint64) * np.uint64(BASE) + done["start"].to_numpy().astype(np.uint64)
+    return pd.concat([runs[~settled], done.assign(first=spread(number * np.uint64(BASE)).view(np.int64))])
 
 
 def cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,9 +157,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     runs = texts.select(*ID, "text").mapInPandas(find_runs, RUNS)
     alike, equal = Window.partitionBy("first"), Window.partitionBy("first", "whole").orderBy(*ID, "start")
     shared = written(
-        runs.withColumn("again", F.rank().over(equal) > 1)
+        runs.withColumn("again", (F.rank().over(equal) > 1) | (F.col("windows") < 0))
         .withColumn("mixed", F.min("whole").over(alike) != F.max("whole").over(alike))
-        .where("again or mixed").drop("whole", "mixed"), "shared-runs")
+        .where("again or mixed").withColumn("windows", F.abs("windows")).drop("whole", "mixed"), "shared-runs")
     # Equal runs are equal in every window, so only the first of them is looked into.
     # All columns go along: the texts are then shuffled once, for this join and the last.
     edges = (texts.join(lists(shared.where("not again"), "start", "windows", "first"), ID)
