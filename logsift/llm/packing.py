@@ -20,6 +20,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,39 +32,60 @@ from logsift.llm.common import hash_piece, read_corpus, running_total, written
 CAPACITY = 2048
 GROUPS = 256
 SMALL = 8  # pieces of at most capacity / SMALL tokens are best-fitted
-MEMO_WORDS = 500_000
+MEMO_WORDS, MEMO_STEMS = 300_000, 1_500_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECES = ("doc_id long, row long, piece int, start long, length long, ids_crc32 long")
 
 
 class WordTokens(dict):
     """Token ids, as little-endian bytes, of what stands between blanks.
 
-    The vocabulary never joins text across white space, so a document's ids
-    are those of its words in turn, and a frequent word is tokenized once."""
+    The vocabulary never joins text across white space, nor letters with the
+    marks behind them, and ignores case. So a document's ids are those of its
+    words in turn, and every stem is tokenized once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.stems = {"": b""}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if len(self) > MEMO_WORDS:
             self.clear()
-        new = list({w for w in words if w not in self})
-        for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(ids.ids, "<u4").tobytes()
+        if len(self.stems) > MEMO_STEMS:
+            self.stems = {"": b""}
+        parts = {w: split_marks(w) for w in words if w not in self}
+        new = list({p for pair in parts.values() for p in pair if p not in self.stems})
+        for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.stems[part] = np.array(ids.ids, "<u4").tobytes()
+        for word, (stem, marks) in parts.items():
+            self[word] = self.stems[stem] + self.stems[marks]
         return b"".join(map(self.__getitem__, words))
 
 
+def split_marks(word: str) -> tuple[str, str]:
+    """Letters in lower case and the marks behind them; any other word whole."""
+    stem = word.rstrip(MARKS)
+    # A capital sigma has two lower-case forms.
+    return (stem.lower(), word[len(stem):]) if stem.isalpha() and "\u03a3" not in stem else (word, "")
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """One memo for all tasks of a Python worker."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document of (doc_id, row, text).
 
     An id 0 ends each document; a null text is an empty one."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         for batch in batches:
             out = []
             for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
