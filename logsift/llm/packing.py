@@ -32,7 +32,7 @@ from logsift.llm.common import hash_piece, read_corpus, running_total, written
 CAPACITY = 2048
 GROUPS = 256
 SMALL = 8  # pieces of at most capacity / SMALL tokens are best-fitted
-MEMO_WORDS, MEMO_STEMS = 300_000, 1_500_000
+MEMO_WORDS, MEMO_STEMS = 300_000, 1_000_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECES = ("doc_id long, row long, piece int, start long, length long, ids_crc32 long")
 
@@ -69,8 +69,9 @@ class WordTokens(dict):
 def split_marks(word: str) -> tuple[str, str]:
     """Letters in lower case and the marks behind them; any other word whole."""
     stem = word.rstrip(MARKS)
-    # A capital sigma has two lower-case forms.
-    return (stem.lower(), word[len(stem):]) if stem.isalpha() and "\u03a3" not in stem else (word, "")
+    # A capital sigma has two lower-case forms, and that of a dotted capital I is two characters.
+    plain = stem.isalpha() and "\u03a3" not in stem and "\u0130" not in stem
+    return (stem.lower(), word[len(stem):]) if plain else (word, "")
 
 
 @lru_cache(1)
