@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 # The same layout as a whole-string pattern, so that near misses (single
 # digits, doubled spaces, trailing text) never reach the parser.
-EVENT_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # Action codes. Device and logon rows carry an activity word; the other
 # logs give every row of the log one code.

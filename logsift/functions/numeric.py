@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Decimal notation: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Words such as NaN or Infinity do not match.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def text_to_double(text: Column) -> Column:

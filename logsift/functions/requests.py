@@ -38,18 +38,42 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_JsonObject, parse_constant=_reject_constant)
+class _Number(str):
+    """A number as the message writes it, of any length or size."""
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_JsonObject, parse_constant=_reject_constant,
+                            parse_int=_Number, parse_float=_Number)
+
+
+def _storable(text: str) -> str:
+    """``text`` with U+FFFD for escaped surrogates that have no partner, which UTF-8 can't hold."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _compact(value) -> str:
+    """Compact JSON text of a decoded value."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _field_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None:
+        return None
+    plain = isinstance(value, str) and not isinstance(value, _Number)
+    return _storable(value if plain else _compact(value))
 
 
 def inspect_body(body: bytes | None) -> dict:
     """Reason for rejecting one body (None when accepted), the three field
-    values as text, and the top-level keys of any decoded object."""
+    values as text, and the top-level keys of any decoded object.
+
+    Values nested too deeply for the decoder (some hundred levels) are malformed."""
     out = {"reason": None, "host": None, "method": None, "user_agent": None, "keys": None}
     if body is None:
         out["reason"] = "malformed"
@@ -67,14 +91,16 @@ def inspect_body(body: bytes | None) -> dict:
     if not isinstance(value, _JsonObject):
         out["reason"] = "not_object"
         return out
-    out["keys"] = list(value.keys())
+    out["keys"] = list(map(_storable, value))
     if value.repeated:
         out["reason"] = "duplicate_key"
     elif any(k not in REQUEST_FIELDS for k in value):
         out["reason"] = "unknown_key"
     else:
-        for name in REQUEST_FIELDS:
-            out[name] = _field_text(value.get(name))
+        try:
+            out.update({name: _field_text(value.get(name)) for name in REQUEST_FIELDS})
+        except RecursionError:
+            out["reason"] = "malformed"
     return out
 
 

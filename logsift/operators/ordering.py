@@ -8,8 +8,8 @@ second of the event time or the high bits of a random sort key:
 
 1. each (group, bucket) piece is gathered and sorted as one small array -
    one shuffle, spread over all tasks however large the group;
-2. the pieces are counted with a partial aggregate (one small row per piece
-   and task crosses the network), and a running sum of the counts over each
+2. the gathered pieces are counted (one small row per piece crosses the
+   network, and the input is read once), and a running sum of the counts over each
    group's pieces gives each piece's offset;
 3. the pieces are exploded again with position = offset + place in piece.
 
@@ -56,8 +56,11 @@ def positions_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Se
     keys = group_cols + [_BUCKET]
     item = F.struct(*[F.col(f"`{c}`") for c in fields])
     staged = df.withColumn(_BUCKET, bucket)
+    # Said here, as the join below would say it on one side only and then not share the shuffle.
+    for key in keys:
+        staged = staged.where(F.col(key).isNotNull())
     pieces = staged.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(_ITEMS))
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
+    sizes = pieces.select(*keys, F.size(_ITEMS).alias(_ROWS))  # shares the shuffle of the pieces
     earlier = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     sizes = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))

@@ -15,7 +15,7 @@ from logsift.operators import flows as fl
 from logsift.operators import requests as rq
 from logsift.operators import sequences as seq
 from logsift.plans import flow_jobs, request_jobs
-from logsift.sources.tables import read_logs, read_table
+from logsift.sources.tables import read_logs, read_table, table_path
 from logsift.sources.text import (read_answer_keys, read_captures, read_csv_header, write_csv,
                                   write_table)
 from logsift.streaming import requests as stream
@@ -77,7 +77,7 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Stream-ingest the request messages (accepted rows and a quarantine),
     append them to a copy of the stored table, and export that as text."""
     accepted_dir, rejects_dir = f"{out_dir}/requests", f"{out_dir}/rejects"
-    src = stream.message_stream(spark, data_dir, file_glob="requests_raw.parquet")
+    src = stream.table_stream(spark, table_path(data_dir, "requests_raw"))
     stream.start_ingest(src, accepted_dir, rejects_dir, f"{out_dir}/checkpoint").awaitTermination()
     store_dir = f"{out_dir}/request_store"
     write_table(read_table(spark, data_dir, "request_store")
@@ -86,7 +86,7 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     store = spark.read.parquet(store_dir)
     added = rq.append_requests(store, accepted).join(store.select("req_id"), "req_id", "left_anti")
     added.write.mode("append").parquet(store_dir)
-    table = spark.read.parquet(store_dir).repartitionByRange(8, "req_id")
+    table = spark.read.parquet(store_dir).repartitionByRange("req_id")
     write_csv(table, f"{out_dir}/request_store_text", header=False)
     write_table(request_jobs.update_where_requests(spark, data_dir), f"{out_dir}/request_store_renamed")
     write_table(request_jobs.delete_where_requests(spark, data_dir), f"{out_dir}/request_store_pruned")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators import requests as rq
 from logsift.session import fresh_dir
-from logsift.sources.tables import read_table
+from logsift.sources.tables import read_table, table_path
 from logsift.streaming import requests as stream
 
 OLD_HOST = "portal.corp.example"
@@ -44,7 +44,7 @@ def unknown_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, data_dir: str):
-    return stream.message_stream(spark, data_dir, file_glob="requests_raw.parquet")
+    return stream.table_stream(spark, table_path(data_dir, "requests_raw"))
 
 
 def ingest_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +130,9 @@ def store_edit_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(current).select(*rq.STORE_COLUMNS)
 
 
-def export_request_store(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def export_request_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored table, split into req_id ranges for parallel export."""
-    return _store(spark, data_dir).repartitionByRange(partitions, "req_id")
+    return _store(spark, data_dir).repartitionByRange("req_id")
 
 
 # ------------------------------------------------------------ reference SQL

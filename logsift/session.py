@@ -73,6 +73,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path on any file system that Spark knows."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not system.exists(target):
+        return None
+    return "folder" if system.getFileStatus(target).isDirectory() else "file"
+
+
 _SHIPPED_FLAG = "logsift.pyfiles.shipped"
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.session import path_kind
+
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -59,10 +61,8 @@ def read_flagged_ids(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Flagged ids of one log kind from a folder written with one sub-folder
     per kind (``source=<kind>``, headerless ``id`` files). A kind with no
     folder gives an empty table of the same type."""
-    import os
-
     path = f"{folder.rstrip('/')}/source={kind}"
-    if "://" not in path and not os.path.isdir(path):
+    if path_kind(spark, path) is None:
         return spark.createDataFrame([], "id string")
     return spark.read.schema("id string").option("header", "false").csv(path)
 
@@ -71,7 +71,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, success_marker: boo
               partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write CSV in parallel (one file per task). ``partition_by`` writes one
     folder per value, e.g. per class or per log kind."""
-    writer = df.write.mode(mode).option("header", str(header).lower())
+    writer = df.write.mode(mode).options(header=str(header).lower(), ignoreLeadingWhiteSpace="false",
+                                         ignoreTrailingWhiteSpace="false")
     if not success_marker:
         writer = writer.options(**NO_SUCCESS_MARKER)
     if partition_by:

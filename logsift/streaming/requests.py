@@ -10,14 +10,12 @@ exactly-once tables that a restart resumes without loss or duplicates.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.operators import requests as rq
 from logsift.sources.tables import SCHEMAS
-from logsift.session import ship_package
+from logsift.session import path_kind, ship_package
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -30,6 +28,17 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Raw request deliveries of one table, stored as a file or as a folder of part files."""
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    if kind == "folder":
+        return message_stream(spark, path)
+    folder, _, name = path.rpartition("/")
+    return message_stream(spark, folder, file_glob=name)
+
+
 def _batch_writer(accepted_dir: str, rejects_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -76,6 +85,6 @@ def start_counts(stream: DataFrame, table_dir: str, checkpoint: str,
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A table written by micro-batches, without the batch column."""
-    if "://" not in folder and not os.path.isdir(folder):
+    if path_kind(spark, folder) is None:  # no micro-batch has run yet
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder).drop("batch")
