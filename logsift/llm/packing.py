@@ -32,7 +32,7 @@ from logsift.llm.common import hash_piece, read_corpus, running_total, written
 CAPACITY = 2048
 GROUPS = 256
 SMALL = 8  # pieces of at most capacity / SMALL tokens are best-fitted
-MEMO_WORDS, MEMO_STEMS = 300_000, 1_000_000
+MEMO_WORDS, MEMO_STEMS = 150_000, 500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECES = ("doc_id long, row long, piece int, start long, length long, ids_crc32 long")
 
