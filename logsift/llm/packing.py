@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -55,14 +56,14 @@ class WordTokens(dict):
         words = text.replace("\n", " ").split(" ")
         if len(self) > MEMO_WORDS:
             self.clear()
-        if len(self.stems) > MEMO_STEMS:
-            self.stems = {"": b""}
         parts = {w: split_marks(w) for w in words if w not in self}
         new = list({p for pair in parts.values() for p in pair if p not in self.stems})
+        # A full memo keeps its stems: frequent ones come early, and most of the later ones never again.
+        found = self.stems if len(self.stems) < MEMO_STEMS else ChainMap({}, self.stems)
         for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[part] = np.array(ids.ids, "<u4").tobytes()
+            found[part] = np.array(ids.ids, "<u4").tobytes()
         for word, (stem, marks) in parts.items():
-            self[word] = self.stems[stem] + self.stems[marks]
+            self[word] = found[stem] + found[marks]
         return b"".join(map(self.__getitem__, words))
 
 
