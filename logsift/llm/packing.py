@@ -35,6 +35,9 @@ GROUPS = 256
 SMALL = 8  # pieces of at most capacity / SMALL tokens are best-fitted
 MEMO_WORDS, MEMO_STEMS = 150_000, 500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+WORD_END = "</w>"  # how the vocabulary marks a token that ends a word
+# A capital sigma has two lower-case forms, and that of a dotted capital I is two characters.
+ODD_CAPITALS = {"\u03a3", "\u0130"}
 PIECES = ("doc_id long, row long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -49,7 +52,12 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        # Spark runs a task on each core, so threads of the tokenizer would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.stems = {"": b""}
 
     def encode(self, text: str) -> bytes:
@@ -60,18 +68,32 @@ class WordTokens(dict):
         new = list({p for pair in parts.values() for p in pair if p not in self.stems})
         # A full memo keeps its stems: frequent ones come early, and most of the later ones never again.
         found = self.stems if len(self.stems) < MEMO_STEMS else ChainMap({}, self.stems)
-        for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            found[part] = np.array(ids.ids, "<u4").tobytes()
+        letters = [p for p in new if p.isalpha() and ODD_CAPITALS.isdisjoint(p)]
+        found.update(self.encode_letters(letters))
+        found.update(self.encode_each([p for p in new if p not in found]))
         for word, (stem, marks) in parts.items():
             self[word] = found[stem] + found[marks]
         return b"".join(map(self.__getitem__, words))
 
+    def encode_each(self, parts: list[str]) -> dict[str, bytes]:
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return {part: np.array(ids.ids, "<u4").tobytes() for part, ids in zip(parts, encoded)}
+
+    def encode_letters(self, stems: list[str]) -> dict[str, bytes]:
+        """Tokenize stems of letters as one text and cut it where words end; none if that doesn't fit."""
+        text = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0]
+        ids = np.array(text.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(stems):
+            return {}
+        data = ids.tobytes()
+        return {stem: data[a:b] for stem, a, b in zip(stems, [0, *ends], ends)}
+
 
 def split_marks(word: str) -> tuple[str, str]:
     """Letters in lower case and the marks behind them; any other word whole."""
     stem = word.rstrip(MARKS)
-    # A capital sigma has two lower-case forms, and that of a dotted capital I is two characters.
-    plain = stem.isalpha() and "\u03a3" not in stem and "\u0130" not in stem
+    plain = stem.isalpha() and ODD_CAPITALS.isdisjoint(stem)
     return (stem.lower(), word[len(stem):]) if plain else (word, "")
 
 
