@@ -17,6 +17,7 @@ N_FEATURES = 78
 FEATURES = [f"f{i}" for i in range(N_FEATURES)]
 TEXT_FEATURES = ("f14", "f15")
 OVERSAMPLE_FLOOR = 3000
+MAX_CLASSES = 10_000  # class tables up to this many rows are sent to the flows
 
 
 def feature_value(name: str) -> Column:
@@ -90,6 +91,17 @@ def duplicate_groups(flows: DataFrame) -> DataFrame:
             .select("first_flow_id", "copies", "label"))
 
 
+def join_classes(flows: DataFrame, classes: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join flows with a table of one row per class.
+
+    One class may hold most flows, so they stay where they are and the class
+    table, once its size is checked, goes to them. A larger one is joined by shuffle."""
+    few = classes.head(MAX_CLASSES + 1)
+    if len(few) <= MAX_CLASSES:
+        classes = F.broadcast(classes.sparkSession.createDataFrame(few, classes.schema))
+    return flows.join(classes, on, how)
+
+
 def doubling_copies(n: Column, floor: int = OVERSAMPLE_FLOOR) -> Column:
     """Smallest power of two c with n * c >= floor (1 when n >= floor)."""
     exact = F.ceil(F.log2(F.lit(float(floor)) / n))
@@ -109,11 +121,9 @@ def oversample_plan(flows: DataFrame, floor: int = OVERSAMPLE_FLOOR) -> DataFram
 def oversample(flows: DataFrame, floor: int = OVERSAMPLE_FLOOR) -> DataFrame:
     """Repeat every row of a small class ``copies`` times (``copy_no`` 1..copies).
 
-    The plan has one row per class; the join lets AQE broadcast it from its
-    measured size. Each row expands locally, so no class is gathered in one task.
-    """
+    Each row expands where it is, so no class is gathered in one task."""
     plan = oversample_plan(flows, floor).select("label", "copies")
-    return (flows.join(plan, "label")
+    return (join_classes(flows, plan, "label")
             .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .drop("copies"))
 
@@ -126,7 +136,7 @@ def encode_first_seen(flows: DataFrame, order_col: str = "flow_id") -> tuple[Dat
     # One row per class: ranking them on one partition is cheap.
     dictionary = first.select("label", (F.row_number().over(Window.orderBy("_first")) - 1)
                               .cast("int").alias("code"))
-    encoded = flows.join(dictionary, "label", "left")
+    encoded = join_classes(flows, dictionary, "label", "left")
     return encoded, dictionary
 
 
@@ -139,7 +149,7 @@ def decode_labels(rows: DataFrame, dictionary: DataFrame, code_col: str, out_col
     """Replace class codes by names through a (label, code) dictionary; codes
     missing from the dictionary give NULL. The dictionary has one row per class."""
     names = dictionary.select(F.col("code").alias("__code"), F.col("label").alias(out_col))
-    return (rows.join(names, F.col(code_col) == F.col("__code"), "left").drop("__code"))
+    return join_classes(rows, names, F.col(code_col) == F.col("__code"), "left").drop("__code")
 
 
 def encode_sorted(flows: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def standardize_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the labelled clean flows, exact per class."""
-    kept = fl.labelled(fl.clean(_flows(spark, data_dir), "finite"))
-    return fl.stratified_split(kept, 0.8, SPLIT_SEED).select("flow_id", "label", "part")
+    kept = fl.labelled(fl.clean(_flows(spark, data_dir), "finite")).select("flow_id", "label")
+    return fl.stratified_split(kept, 0.8, SPLIT_SEED)
 
 
 def sample_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and coalesces
 # partitions from measured sizes; UTC keeps timestamp rendering stable.
@@ -73,6 +73,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder.
+
+    It cuts the lineage, so that a lost executor never makes the steps before
+    it run again, and pins values such as row numbers."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``folder``, ``file`` or None for a path on any file system that Spark knows."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.operators import flows as fl
 from logsift.operators import metrics as mt
 from logsift.operators import models as md
 from logsift.plans import model_jobs
@@ -101,9 +102,31 @@ def test_log_loss_and_threshold(spark):
     assert worst.agg(mt.binary_log_loss("probability", "actual")).first()[0] == pytest.approx(100.0)
 
 
-def test_lstm_zero_weights_give_one_half():
+def test_sweep_equals_direct_fits(spark, prepared):
+    rows, _ = prepared
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    swept = {r["max_depth"]: r["accuracy"] for r in
+             model_jobs.depth_accuracies(train, test, [1, 3, 29, 40], threads=2).collect()}
+    for depth in (1, 3, 29):
+        assert swept[depth] == pytest.approx(_accuracy(md.fit_tree(train, depth=depth), test))
+    assert swept[40] == swept[29]
+
+
+def test_lstm_zero_weights_keep_the_state_at_zero():
     w = {k: np.zeros_like(v) for k, v in md.lstm_weights(4, 3).items()}
-    assert np.allclose(md.lstm_scores(np.ones((5, 4)), w), 0.5)
+    first = np.array([True] + [False] * 4)
+    assert np.allclose(md.lstm_states(np.ones((5, 4)), first, w, np.zeros(3), np.zeros(3))[0], 0)
+
+
+def lstm_by_hand(x, w):
+    """The states of one group, a row at a time."""
+    h, c, out = np.zeros(3), np.zeros(3), []
+    for row in x:
+        i, f, g, o = np.split(w["w_ih"] @ row + w["w_hh"] @ h + w["b"], 4)
+        c = c / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
+        h = np.tanh(c) / (1 + np.exp(-o))
+        out.append(h)
+    return np.array(out)
 
 
 def test_lstm_state_carries_within_a_group_only(spark):
@@ -111,15 +134,72 @@ def test_lstm_state_carries_within_a_group_only(spark):
     x = [[1.0, -1.0], [0.5, 2.0]]
     rows = [("u", "d1", 1, x[0]), ("u", "d1", 2, x[1]), ("u", "d2", 1, x[1])]
     df = spark.createDataFrame(rows, "user string, day string, chunk_no int, features array<double>")
-    got = {(r["day"], r["chunk_no"]): r["probability"] for r in md.score_sequences(df, w).collect()}
-    expected = md.lstm_scores(np.array(x), w)
-    alone = md.lstm_scores(np.array([x[1]]), w)
+    got = {(r["day"], r["chunk_no"]): r["state"] for r in md.recurrent_states(df, w).collect()}
+    expected = lstm_by_hand(np.array(x), w)
+    alone = lstm_by_hand(np.array([x[1]]), w)
     assert got[("d1", 1)] == pytest.approx(expected[0])
     assert got[("d1", 2)] == pytest.approx(expected[1])
     assert got[("d2", 1)] == pytest.approx(alone[0])
     assert got[("d1", 2)] != pytest.approx(alone[0])
 
 
+@pytest.fixture(scope="module")
+def learnable(spark):
+    """Made-up chunks; those whose first two features have equal signs are risky."""
+    x = np.random.default_rng(3).normal(size=(1500, 4))
+    rows = [(f"u{i % 50}", "d", i // 50, v.tolist(), int(v[0] * v[1] > 0)) for i, v in enumerate(x)]
+    return spark.createDataFrame(rows, "user string, day string, chunk_no int, features array<double>, label int")
+
+
+def test_network_learns_what_no_line_separates(learnable, monkeypatch):
+    monkeypatch.setattr(md, "SHARD_ROWS", 600)  # several shards, so that weights are averaged
+    keys = ["user", "day", "chunk_no"]
+    train, test = learnable.where("chunk_no % 5 > 0"), learnable.where("chunk_no % 5 = 0")
+    weights = md.fit_network(train, keys, 4, rate=0.01)
+    share = md.add_network_probability(test, weights).agg(
+        F.avg(((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
+    assert share > 0.85
+    start = md.start_weights(4, 100, 0.5)
+    assert np.array_equal(md.fit_network(train.limit(0), keys, 4), md.start_weights(4, 100, 0.0))
+    assert not np.allclose(weights, start)
+
+
+def test_network_gradient():
+    rng = np.random.default_rng(5)
+    w, x, y = rng.normal(size=3 * 4 + 4 + 4 + 1), rng.normal(size=(6, 3)), np.array([0, 1, 1, 0, 1, 0.0])
+
+    def loss(v):
+        p = md.network_probability(v, x)
+        return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+    steps = np.eye(len(w)) * 1e-6
+    assert md.log_loss_gradient(w, x, y) == pytest.approx([(loss(w + s) - loss(w - s)) / 2e-6 for s in steps], abs=1e-6)
+
+
+def test_recurrent_scores_tell_risky_chunks(learnable):
+    rows = learnable.withColumn("label", (F.col("features")[0] > 0).cast("int"))
+    scored = md.score_sequences(rows, md.lstm_weights(4, 20), F.col("chunk_no") % 5 > 0)
+    mean = {r["label"]: r["p"] for r in scored.join(rows, ["user", "day", "chunk_no"]).where("chunk_no % 5 = 0")
+            .groupBy("label").agg(F.avg("probability").alias("p")).collect()}
+    assert mean[1] > mean[0] + 0.3
+    same = md.score_sequences(rows.withColumn("label", F.lit(0)), md.lstm_weights(4, 20), F.lit(True))
+    assert [r[0] for r in same.select("probability").distinct().collect()] == [0.0]
+
+
 def test_sequence_classifier_beats_constant_share(spark, sf001):
-    row = model_jobs.sequence_classifier_log_loss(spark, sf001).first()
-    assert row["log_loss"] < row["baseline_log_loss"]
+    rows = {r["part"]: r for r in model_jobs.sequence_classifier_log_loss(spark, sf001).collect()}
+    assert set(rows) == {"train", "test"}
+    assert rows["train"]["log_loss"] < 0.99 * rows["train"]["baseline_log_loss"]
+
+
+def test_class_tables_go_to_the_flows(spark):
+    flows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "flow_id long, label string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for joined in (fl.oversample(flows, 2), fl.encode_first_seen(flows)[0]):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning(label" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert fl.oversample(flows, 2).count() == 4
