@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.events import (ACTIVITY_WORD_CODES, action_code, action_hour_token,
@@ -92,6 +92,32 @@ def sequenced(events: DataFrame) -> DataFrame:
     return events.where(F.col("user").isNotNull() & F.col("ts").isNotNull())
 
 
+# What an event of each log is about.
+TOUCHED = {"logon": "activity", "device": "activity", "email": "to", "file": "filename", "http": "url"}
+
+
+def incident_timeline(logs: dict[str, DataFrame], gateway_log: DataFrame, answer_keys: DataFrame) -> DataFrame:
+    """All that a user did, in time order, on each (UTC) day with a flagged event.
+
+    Those days are few, so they are found first, from the flagged events alone,
+    and all else is dropped before anything is sorted or told apart."""
+    flagged = flagged_ids(answer_keys)
+    entries = reduce(DataFrame.unionByName, [
+        df.select(F.lit(kind).alias("source"), "id", "user", "pc", event_time(F.col("date")).alias("ts"),
+                  F.col(TOUCHED[kind]).alias("object")) for kind, df in logs.items()])
+    requests = gateway_log.select(F.lit("gateway").alias("source"), F.col("log_id").cast("string").alias("id"), "user",
+                                  F.lit(None).cast("string").alias("pc"), F.col("at").alias("ts"),
+                                  F.col("target").alias("object"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    known, asked = (df.where("user is not null and ts is not null").withColumn("day", day)
+                    for df in (entries, requests))
+    days = known.join(flagged, EVENT_KEY, "left_semi").select("user", "day").distinct()
+    found = known.unionByName(asked).join(days, ["user", "day"], "left_semi").dropDuplicates(EVENT_KEY)
+    place = F.row_number().over(Window.partitionBy("user", "day").orderBy("ts", "id", "source"))
+    return label_events(found, flagged).select("user", "day", place.alias("position"), "ts", "source", "id", "pc",
+                                               "object", F.col("label").alias("flagged"))
+
+
 # ---------------------------------------------------------------- key reports
 
 def flagged_counts_by_source(answer_keys: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:

@@ -35,6 +35,12 @@ def unified_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir)
 
 
+def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a user did on each day with flagged events, with the object touched, for investigation."""
+    return act.incident_timeline(read_logs(spark, data_dir), read_table(spark, data_dir, "gateway_log"),
+                                 read_table(spark, data_dir, "answer_keys"))
+
+
 def action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user-day's action codes in time order, comma-joined."""
     return seq.action_sequences(_events(spark, data_dir))
@@ -263,6 +269,24 @@ WITH {EVENTS_CTE}
 SELECT source, id, "user", pc, ts, day, hour, activity, feature, label FROM lab
 """
 
+INCIDENT_TIMELINE_SQL = f"""
+WITH {EVENTS_CTE}, objects AS (
+  SELECT DISTINCT 'logon' AS source, id, activity AS object FROM logon_log
+  UNION ALL SELECT DISTINCT 'device', id, activity FROM device_log
+  UNION ALL SELECT DISTINCT 'email', id, "to" FROM email_log
+  UNION ALL SELECT DISTINCT 'file', id, filename FROM file_log
+  UNION ALL SELECT DISTINCT 'http', id, url FROM http_log
+), entries AS (
+  SELECT source, id, "user", pc, ts, day, label, object FROM lab JOIN objects USING (source, id)
+  UNION ALL
+  SELECT DISTINCT 'gateway', CAST(log_id AS VARCHAR), "user", NULL, "at", CAST("at" AS DATE), 0, target FROM gateway_log
+)
+SELECT "user", day, row_number() OVER (PARTITION BY "user", day ORDER BY ts, id, source) AS position,
+  ts, source, id, pc, object, label AS flagged
+FROM entries WHERE "user" IS NOT NULL AND ts IS NOT NULL
+QUALIFY max(label) OVER (PARTITION BY "user", day) = 1
+"""
+
 ACTION_SEQUENCES_SQL = f"""
 WITH {EVENTS_CTE}
 SELECT "user", day,

@@ -27,6 +27,9 @@ SCHEMAS = {
     "requests_raw": "msg_id bigint, received_at timestamp, peer string, body binary",
     "request_store": ("req_id bigint, host string, method string, user_agent string, "
                       "stored_at timestamp"),
+    "gateway_log": ("log_id bigint, at timestamp, peer string, user string, host string, method string, "
+                    "target string, status int, bytes bigint"),
+    "access_rules": "rule_id bigint, host string, method string, path_prefix string, action string",
 }
 
 # Log kind -> table holding that kind of event.

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("logon_log", "device_log", "email_log", "file_log", "http_log", "answer_keys",
-          "flows", "requests_raw", "request_store")
+          "flows", "requests_raw", "request_store", "gateway_log", "access_rules")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

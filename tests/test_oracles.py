@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import activity_jobs, flow_jobs, request_jobs
+from logsift.plans import activity_jobs, flow_jobs, gateway_jobs, request_jobs
 from tests.oracle import assert_same
 
 ORDERED = {"sort_sequences", "preview_chunks", "top_risky_users", "flow_class_counts"}
@@ -11,7 +11,7 @@ MAY_BE_EMPTY = {"orphan_answer_keys"}
 
 
 def _cases():
-    for module in (activity_jobs, flow_jobs, request_jobs):
+    for module in (activity_jobs, flow_jobs, gateway_jobs, request_jobs):
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL"):
                 name = attr[:-4].lower()
