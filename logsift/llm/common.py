@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from logsift.session import fresh_dir, ship_package
 
+# Texts that Spark hands to Python at once; its default of 10,000 fills the memory with long ones.
+BATCH_TEXTS = 1_000
 # Pieces that a group is cut into for running totals.
 PIECE_BITS = 12
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of ``data_dir``; Python workers can import this package after it."""
+    """One table of ``data_dir``; Python workers can import this package after it.
+
+    It also sets the session's Arrow batches to BATCH_TEXTS rows."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 

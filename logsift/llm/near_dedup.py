@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 # Share of equal registers that makes suspects: 4 standard errors below SIMILAR.
 SUSPECT = SIMILAR - 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / REGISTERS)
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 BATCH_SHINGLES = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,12 +48,10 @@ class Shingles(dict):
     """Hashed shingles of texts; remembers the hashes of words."""
 
     def __missing__(self, word: str) -> int:
-        import xxhash
-
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        self[word] = xxhash.xxh64_intdigest(word.encode())
-        return self[word]
+        found = xxhash.xxh64_intdigest(word.encode())
+        if len(self) < MEMO_WORDS:  # frequent words come early
+            self[word] = found
+        return found
 
     def of(self, text: str | None) -> np.ndarray:
         """A hash for every five words in a row; a shorter text is one shingle, one without words has none."""

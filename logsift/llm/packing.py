@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import ChainMap
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,7 +32,7 @@ from logsift.llm.common import hash_piece, read_corpus, running_total, written
 CAPACITY = 2048
 GROUPS = 256
 SMALL = 8  # pieces of at most capacity / SMALL tokens are best-fitted
-MEMO_WORDS, MEMO_STEMS = 150_000, 500_000
+MEMO_WORDS, MEMO_STEMS = 150_000, 400_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 WORD_END = "</w>"  # how the vocabulary marks a token that ends a word
 # A capital sigma has two lower-case forms, and that of a dotted capital I is two characters.
@@ -65,14 +64,16 @@ class WordTokens(dict):
         if len(self) > MEMO_WORDS:
             self.clear()
         parts = {w: split_marks(w) for w in words if w not in self}
-        new = list({p for pair in parts.values() for p in pair if p not in self.stems})
-        # A full memo keeps its stems: frequent ones come early, and most of the later ones never again.
-        found = self.stems if len(self.stems) < MEMO_STEMS else ChainMap({}, self.stems)
-        letters = [p for p in new if p.isalpha() and ODD_CAPITALS.isdisjoint(p)]
-        found.update(self.encode_letters(letters))
+        known = self.stems
+        new = list({p for pair in parts.values() for p in pair if p not in known})
+        found = self.encode_letters([p for p in new if p.isalpha() and ODD_CAPITALS.isdisjoint(p)])
         found.update(self.encode_each([p for p in new if p not in found]))
+        # A full memo keeps its stems: frequent ones come early, and most of the later ones never again.
+        if len(known) < MEMO_STEMS:
+            known.update(found)
         for word, (stem, marks) in parts.items():
-            self[word] = found[stem] + found[marks]
+            self[word] = ((found[stem] if stem in found else known[stem])
+                          + (found[marks] if marks in found else known[marks]))
         return b"".join(map(self.__getitem__, words))
 
     def encode_each(self, parts: list[str]) -> dict[str, bytes]:
