@@ -4,7 +4,8 @@ The documents of a source, shuffled, form a tape of words that repeats. Slots
 of the schedule take equal blocks from the tapes: slot ``i`` belongs to the
 source in whose share of [0, 1) the golden-ratio point ``i * phi mod 1`` falls,
 and its rank among the source's slots is the number of the block. Every
-stretch of the schedule is therefore close to the target weights.
+stretch of the schedule is therefore close to the target weights. The points
+can miss a small source; slots added in between give each source all it needs.
 """
 
 from __future__ import annotations
@@ -48,9 +49,13 @@ def target_words(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, share: fl
     return target
 
 
-def schedule(spark: SparkSession, targets: list[float], slots: int) -> DataFrame:
-    """``slots`` rows (slot, source, block): whose turn it is, and which of its blocks."""
-    ends = np.cumsum(targets) / sum(targets)
+def schedule(spark: SparkSession, targets: list[float], block: int) -> DataFrame:
+    """Turns (slot, source_no, block) for all blocks of ``block`` words that the sources need for ``targets``.
+
+    Slots rise along the schedule, with gaps. A source can have a few turns more than it needs."""
+    total = sum(targets)
+    slots = int(total / block * 1.01) + 64 if total else 0
+    ends = np.cumsum(targets) / (total or 1)
 
     @F.pandas_udf("int")
     def owner(slot: pd.Series) -> pd.Series:
@@ -58,7 +63,14 @@ def schedule(spark: SparkSession, targets: list[float], slots: int) -> DataFrame
         return pd.Series(np.minimum(np.searchsorted(ends, point, "right"), len(ends) - 1).astype(np.int32))
 
     turns = spark.range(slots).select(F.col("id").alias("slot"), owner("id").alias("source_no"))
-    piece = F.floor(F.col("slot") / -(-slots // 2**PIECE_BITS))
+    has = {r["source_no"]: r["count"] for r in turns.groupBy("source_no").count().collect()}
+    lacks = [i for i, t in enumerate(targets) for _ in range(-(-int(t) // block) - has.get(i, 0))]
+    # Added turns are spread by golden-ratio points, too, each behind the slot that its point falls on.
+    width = len(lacks) + 1
+    added = [((n * int(GOLDEN) % 2**64 * slots >> 64) * width + n, i) for n, i in enumerate(lacks, 1)]
+    turns = turns.withColumn("slot", F.col("slot") * width).unionByName(
+        spark.createDataFrame(added, "slot long, source_no int"))
+    piece = F.floor(F.col("slot") / (width * max(1, -(-slots // 2**PIECE_BITS))))
     return running_total(turns, "source_no", ["slot"], piece, F.lit(1), "block")
 
 
@@ -81,10 +93,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     sources = spark.createDataFrame(
         [(r["source"], i, sizes[i], targets[i]) for i, r in enumerate(found)],
         "source string, source_no int, source_size long, target double")
-    total = sum(targets)
-    block = int(max(1, min(BLOCK_WORDS, total // LEAST_SLOTS)))
-    # A few turns more than needed; a source that has reached its target passes.
-    slots = schedule(spark, targets, int(total / block * 1.01) + 64) if total else schedule(spark, [1.0], 0)
+    block = int(max(1, min(BLOCK_WORDS, sum(targets) // LEAST_SLOTS)))
+    slots = schedule(spark, targets, block)
 
     tape = running_total(
         docs.join(sources, docs["source"].eqNullSafe(sources["source"])).where("size > 0")

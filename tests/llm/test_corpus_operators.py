@@ -148,6 +148,18 @@ def test_mix_meets_its_targets(docs, spark):
     assert mixing.mixed_texts(docs.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_targets_in_a_large_corpus(spark):
+    sizes = [25_000_000] * 3 + [100 + 150 * i for i in range(20)]
+    docs = spark.createDataFrame([(i, i * 2**57, f"{i:02}", n) for i, n in enumerate(sizes)],
+                                 "row long, key long, source string, size long")
+    sources, spans = mixing.mix_documents(docs)
+    taken = {r.row: r.words for r in spans.groupBy("row").sum("words").toDF("row", "words").collect()}
+    assert taken == {r.source_no: int(r.target) for r in sources.collect()}
+    turns = [r.slot for r in spans.where("row > 2").select("slot").distinct().collect()]
+    last = spans.agg({"slot": "max"}).first()[0]
+    assert min(turns) < 0.2 * last and max(turns) > 0.8 * last
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Chats made up for the test; 2 and 3 log 1 before it went on, 4 repeats it.
     turns = [("user", "hi"), ("assistant", None), ("user", "bye")]
