@@ -4,11 +4,13 @@ A text is a set of five-word shingles, weighted by how often each occurs. Every
 shingle sends arrivals of a Poisson process whose rate is its weight, each to a
 random register; a register keeps the shingle that arrives first, and a shingle
 stops once it is later than the slowest register. Two texts agree in a register
-with a chance of their probability Jaccard similarity.
+with a chance of their probability Jaccard similarity. A second signature gives
+all shingles one weight and so follows the plain Jaccard similarity of the sets,
+however often the part repeats in which two texts differ.
 
 1. Equal texts are one text from here on.
 2. Texts that agree in all registers of a band share a list. Where their whole
-   signatures are similar too, they join a group of suspects.
+   signatures of either kind are similar too, they join a group of suspects.
 3. Within each group of suspects, the real shingle sets are compared.
 """
 
@@ -87,8 +89,18 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return owner.reshape(-1, REGISTERS)
 
 
+def both_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """The weighted and the equally weighted signature of each text; they differ if shingles repeat."""
+    found = np.repeat(signatures(sets)[:, None], 2, axis=1)
+    distinct = [np.unique(s) for s in sets]
+    repeats = [i for i, s in enumerate(sets) if len(distinct[i]) < len(s)]
+    if repeats:
+        found[repeats, 1] = signatures([distinct[i] for i in repeats])
+    return found
+
+
 def sketch_texts(texts: DataFrame) -> DataFrame:
-    """(id, signature, bands) for (id, text); texts without words get no row."""
+    """(id, signature, bands) for (id, text), of both signatures; texts without words get no row."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
@@ -98,23 +110,25 @@ def sketch_texts(texts: DataFrame) -> DataFrame:
             part = (np.cumsum(sizes) // BATCH_SHINGLES)
             for n in np.unique(part[sizes > 0]):
                 at = np.flatnonzero((part == n) & (sizes > 0))
-                found = signatures([sets[i] for i in at])
-                bands = np.zeros((len(at), BANDS), np.uint64)
+                found = both_signatures([sets[i] for i in at])
+                bands = np.zeros((len(at), 2, BANDS), np.uint64)
                 for row in range(ROWS):
-                    bands = mix(bands * ODD + found.reshape(-1, BANDS, ROWS)[:, :, row] + np.uint64(row + 1))
+                    bands = mix(bands * ODD + found.reshape(-1, 2, BANDS, ROWS)[..., row] + np.uint64(row + 1))
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[at], "signature": [s.tobytes() for s in found],
-                                    "bands": list(bands.view(np.int64))})
+                                    "bands": list(bands.reshape(len(at), -1).view(np.int64))})
 
     return texts.mapInPandas(sketch, "id long, signature binary, bands array<long>")
 
 
 def similar_signatures(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, REGISTERS)
-    equal = np.zeros((len(found), len(found)), np.uint8)
-    for register in found.T:
-        equal += register[:, None] == register
-    linked = equal >= SUSPECT * REGISTERS
+    found = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, 2, REGISTERS)
+    linked = np.zeros((len(found), len(found)), bool)
+    for kind in range(1 if (found[:, 0] == found[:, 1]).all() else 2):
+        equal = np.zeros(linked.shape, np.uint8)
+        for register in found[:, kind].T:
+            equal += register[:, None] == register
+        linked |= equal >= SUSPECT * REGISTERS
     return linked, linked
 
 
@@ -159,7 +173,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     # Copies were sketched with the rest, which moves less than bringing texts to their keys would.
     firsts = copies.where("id = least").select("id").distinct()
     sketches = written(sketch_texts(known.select("id", "text")).join(firsts, "id", "left_semi"), "sketches")
-    bands = sketches.select(F.explode("bands").alias("list"), "id")
+    bands = sketches.select(F.explode(F.array_distinct("bands")).alias("list"), "id")
     alike = link_lists(bands, sketches.select("id", "signature", F.lit(1).alias("weight")), similar_signatures)
     suspects = components(alike.select("id", "least")).select(F.col("component").alias("list"), "id")
     links = link_lists(suspects, known, similar_sets(similar)).select("id", "least")

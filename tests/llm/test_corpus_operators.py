@@ -78,6 +78,12 @@ def test_registers_agree_as_often_as_the_probability_jaccard():
     assert np.mean([a == b for a, b in many]) == pytest.approx(0.6, abs=0.04)
 
 
+def test_near_copies_are_found_though_their_added_part_repeats(spark):
+    rows = [(2 * i + k, words(100 + i, 200) + k * (" " + words(200 + i, 38)) * 40) for i in range(8) for k in (0, 1)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_vector_links_match_all_pairs(spark):
     pick = np.random.default_rng(3)
     centre = pick.normal(size=(6, 16))
