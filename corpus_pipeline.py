@@ -34,9 +34,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_first_of_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, and one row of each doc_id; rows without one stay."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep the document with the smallest doc_id of each class of near-duplicates; rows without doc_id stay.
+
+    Different texts can share a doc_id, so rows are classed by a number of their own."""
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    known = rows.where("doc_id is not null")
+    classes = near_duplicates(known.select(F.col("__row").alias("doc_id"), "text"))
+    first = (known.select("__row", F.col("doc_id").alias("id")).join(classes.withColumnRenamed("doc_id", "__row"), "__row")
+             .groupBy("class_id").agg(F.min(F.struct("id", "__row")).alias("first")).select("first.__row"))
+    return rows.join(first, "__row", "left_semi").unionByName(rows.where("doc_id is null")).drop("__row")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logsift.llm import (chat, embedding_dedup, mixing, near_dedup, packing, quality_model, quality_rules,
                          repeat_removal, sharding, url_filter)
 from logsift.llm.common import written
@@ -84,6 +85,12 @@ def test_near_copies_are_found_though_their_added_part_repeats(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_different_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, words(1, 50)), (1, words(2, 50)), (2, words(2, 50)), (3, words(1, 50)), (3, words(3, 50)), (None, "x")]
+    kept = corpus_pipeline.keep_first_of_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 1, 4, 5)], key=str)
+
+
 def test_vector_links_match_all_pairs(spark):
     pick = np.random.default_rng(3)
     centre = pick.normal(size=(6, 16))
