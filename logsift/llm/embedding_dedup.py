@@ -1,6 +1,7 @@
-"""Near-duplicate embeddings by a pivot-permutation index.
+"""Near-duplicate embeddings by an index of nearest reference points.
 
-A vector is described by the reference points nearest to it, in order. Vectors
+A vector is described by the set of reference points nearest to it; which of
+them is nearer plays no part. Vectors
 almost parallel share most of them, so each is filed in inverted lists, one for
 every three of its nearest points, and vectors that share at least three points
 meet in a list. There the cosine is computed in double precision.
