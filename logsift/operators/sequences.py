@@ -28,6 +28,7 @@ USER_DAY = ["user", "day"]
 SEQUENCE_ORDER = ["ts", "id", "source"]
 CHUNK_SIZE = 32
 WINDOW_SIZE = 10
+TOKENS = 7 * 24  # action codes times hours
 PAIR_TYPE = "struct<feature:int,label:int>"
 
 
@@ -309,6 +310,34 @@ def chunk_vectors(chunks: DataFrame, width: int = CHUNK_SIZE) -> DataFrame:
                          (F.col("danger") > 0).cast("int").alias("label"))
 
 
+def day_tokens(sequences: DataFrame) -> DataFrame:
+    """Model input of whole user-days: ``features``, the tokens in time order
+    (NULL as 0), and ``label``, 1 if any event of the day is flagged."""
+    return sequences.select(*USER_DAY, F.transform("time_seq", lambda x: F.coalesce(x["feature"], F.lit(0))).alias("features"),
+                            F.exists("time_seq", lambda x: x["label"] == 1).cast("int").alias("label"))
+
+
+def unusual_days(events: DataFrame) -> DataFrame:
+    """How unlike the user's own past each user-day is, without an answer key.
+
+    A token's chance, given the user's earlier days, is (1 + its events) /
+    (``TOKENS`` + all events); ``surprise`` is the mean of -ln(chance) over the
+    day's events. Events are first counted per user, day and token, so what the
+    running sums go over has a row a day, for each token of a user apart."""
+    counts = (sequenced(events).where(F.col("feature").isNotNull())
+              .groupBy(*USER_DAY, "feature").agg(F.count(F.lit(1)).alias("n")))
+
+    def earlier(value: str, *group: str):
+        days = Window.partitionBy("user", *group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(days), F.lit(0))
+
+    days = counts.groupBy(*USER_DAY).agg(F.sum("n").alias("events")).withColumn("past", earlier("events"))
+    seen = (counts.withColumn("seen", earlier("n", "feature")).groupBy(*USER_DAY)
+            .agg(F.sum(F.col("n") * F.log1p("seen")).alias("logs")))
+    return days.join(seen, USER_DAY).select(
+        *USER_DAY, "events", "past", (F.log(F.lit(TOKENS) + F.col("past")) - F.col("logs") / F.col("events")).alias("surprise"))
+
+
 def shuffled_batches(rows: DataFrame, keys: Sequence[str], epochs: int = 20,
                      batch_size: int = 20, seed: int = 7) -> DataFrame:
     """Assign every row to a batch in each epoch, from a seeded random order.

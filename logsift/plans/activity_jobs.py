@@ -108,6 +108,11 @@ def running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.running_history(_events(spark, data_dir))
 
 
+def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surprising each user-day is after the user's earlier days; needs no answer key."""
+    return seq.unusual_days(act.encode_events(act.log_events(read_logs(spark, data_dir))))
+
+
 def sort_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled user-day sequences in user, then day order."""
     return seq.sort_sequences(seq.labelled_sequences(_events(spark, data_dir)))
@@ -498,3 +503,15 @@ SELECT "user", day, chunk_no,
   CAST(CASE WHEN danger > 0 THEN 1 ELSE 0 END AS INTEGER) AS label
 FROM dch
 """
+
+UNUSUAL_USER_DAYS_SQL = f"""
+WITH {EVENTS_CTE},
+e AS (SELECT "user", day, feature FROM lab WHERE "user" IS NOT NULL AND feature IS NOT NULL),
+scored AS (
+  SELECT "user", day,
+    (SELECT count(*) FROM e p WHERE p."user" = e."user" AND p.day < e.day) AS past,
+    (SELECT count(*) FROM e p WHERE p."user" = e."user" AND p.day < e.day AND p.feature = e.feature) AS alike
+  FROM e)
+SELECT "user", day, count(*) AS events, max(past) AS past, avg(-ln((1 + alike) / (168 + past))) AS surprise
+FROM scored GROUP BY "user", day
+"""

@@ -1,7 +1,7 @@
 """Jobs that write their results: the tables a data team keeps and hands on.
 
 Each function reads the source tables from ``data_dir``, writes under
-``out_dir`` (which must not hold earlier output) and returns a small report
+``out_dir`` (which must not hold earlier output, but for ``ingest_requests``) and returns a small report
 for the log. Nothing is written into ``data_dir``.
 """
 
@@ -14,7 +14,8 @@ from logsift.operators import activity as act
 from logsift.operators import flows as fl
 from logsift.operators import requests as rq
 from logsift.operators import sequences as seq
-from logsift.plans import flow_jobs, request_jobs
+from logsift.plans import flow_jobs, model_jobs, request_jobs
+from logsift.session import path_kind
 from logsift.sources.tables import read_logs, read_table, table_path
 from logsift.sources.text import (read_answer_keys, read_captures, read_csv_header, write_csv,
                                   write_table)
@@ -82,7 +83,7 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     store_dir = f"{out_dir}/request_store"
     write_table(read_table(spark, data_dir, "request_store")
                 .withColumn("msg_id", F.lit(None).cast("long")), store_dir)
-    accepted = stream.read_batches(spark, accepted_dir, request_jobs.ACCEPTED_SCHEMA)
+    accepted = stream.read_stored(spark, accepted_dir, request_jobs.ACCEPTED_SCHEMA)
     store = spark.read.parquet(store_dir)
     added = rq.append_requests(store, accepted).join(store.select("req_id"), "req_id", "left_anti")
     added.write.mode("append").parquet(store_dir)
@@ -90,12 +91,36 @@ def export_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     write_csv(table, f"{out_dir}/request_store_text", header=False)
     write_table(request_jobs.update_where_requests(spark, data_dir), f"{out_dir}/request_store_renamed")
     write_table(request_jobs.delete_where_requests(spark, data_dir), f"{out_dir}/request_store_pruned")
-    reasons = stream.read_batches(spark, rejects_dir, request_jobs.REJECTS_SCHEMA) \
+    reasons = stream.read_stored(spark, rejects_dir, request_jobs.REJECTS_SCHEMA) \
         .groupBy("reason").count().collect()
     return {"stored_rows": table.count(), "rejects": {r["reason"]: r["count"] for r in reasons}}
 
 
-JOBS = {"activity": export_activity, "flows": export_flows, "requests": export_requests}
+def ingest_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Store the request messages that arrived since the last start on ``out_dir``.
+
+    Run it whenever new files lie in the ``requests_raw`` folder; the report
+    counts the rows that each start stored, and the quarantine by reason."""
+    stored = request_jobs.resume_ingest(spark, table_path(data_dir, "requests_raw"), out_dir)
+    rejects = stream.read_stored(spark, f"{out_dir}/rejects", request_jobs.REJECTS_SCHEMA)
+    return {"stored_by_start": {r["start"]: r["count"] for r in stored.groupBy("start").count().orderBy("start").collect()},
+            "rejects": {r["reason"]: r["count"] for r in rejects.groupBy("reason").count().collect()}}
+
+
+def classify_flows(spark: SparkSession, data_dir: str, out_dir: str, capture: str) -> dict:
+    """Train the flow classifier on all captures but ``capture``, keep it in
+    ``out_dir``/model, and classify the flows of ``capture`` as a stream.
+
+    A later start with the same folder loads the kept model and classifies the flows that came since."""
+    model_dir = f"{out_dir}/model"
+    if not path_kind(spark, model_dir):
+        model_jobs.train_flow_model(spark, data_dir, capture).write().save(model_dir)
+    found = model_jobs.classify_arriving(spark, table_path(data_dir, "flows"), capture, model_dir, out_dir)
+    return {"predicted": {r["predicted"]: r["count"] for r in found.groupBy("predicted").count().collect()}}
+
+
+JOBS = {"activity": export_activity, "flows": export_flows, "requests": export_requests,
+        "ingest": ingest_requests, "classify": classify_flows}
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out_dir: str, **options) -> dict:

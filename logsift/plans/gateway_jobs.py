@@ -24,7 +24,7 @@ def path_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_JUDGED_SQL = """
+_JUDGED_CTES = """
 WITH log AS (
   SELECT DISTINCT ON (log_id) log_id, host, method, split_part(target, '?', 1) AS path, status FROM gateway_log
 ), requests AS (SELECT DISTINCT host, method, path FROM log
@@ -42,9 +42,9 @@ WITH log AS (
 )
 """
 
-GATEWAY_ACCESS_DECISIONS_SQL = _JUDGED_SQL + "SELECT log_id, host, method, path, rule_id, allowed FROM judged"
+GATEWAY_ACCESS_DECISIONS_SQL = _JUDGED_CTES + "SELECT log_id, host, method, path, rule_id, allowed FROM judged"
 
-PATH_POLICY_REPORT_SQL = _JUDGED_SQL + """
+PATH_POLICY_REPORT_SQL = _JUDGED_CTES + """
 SELECT lower(host) AS host, path, count(*) AS requests, count(*) FILTER (allowed) AS allowed,
   count(*) FILTER (NOT allowed) AS denied, count(*) FILTER (NOT allowed AND status < 400) AS served_denied,
   count(*) FILTER (allowed AND status IN (401, 403)) AS refused_allowed

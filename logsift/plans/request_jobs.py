@@ -16,6 +16,7 @@ DELETE_METHOD = "DELETE"
 LOOKUP_HOST = "portal.corp.example"
 LOOKUP_METHOD = "POST"
 ACCEPTED_SCHEMA = "msg_id bigint, received_at timestamp, host string, method string, user_agent string"
+STORED_SCHEMA = "msg_id bigint, start int, received_at timestamp, host string, method string, user_agent string"
 REJECTS_SCHEMA = "msg_id bigint, reason string"
 COUNTS_SCHEMA = "host string, method string, requests bigint"
 
@@ -53,7 +54,18 @@ def ingest_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = stream.start_ingest(_raw_stream(spark, data_dir), f"{out}/accepted", f"{out}/rejects",
                                 f"{out}/checkpoint")
     query.awaitTermination()
-    return stream.read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
+    return stream.read_stored(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
+
+
+def resume_ingest(spark: SparkSession, messages: str, out_dir: str) -> DataFrame:
+    """Bring the request table in ``out_dir`` up to date with the message files in ``messages``.
+
+    The first start makes the table; each later one goes on where the last
+    ended. Rejected messages are kept in ``out_dir``/rejects. Returns the
+    accepted rows with the ``start`` that stored each."""
+    stream.start_ingest(stream.table_stream(spark, messages), f"{out_dir}/requests", f"{out_dir}/rejects",
+                        f"{out_dir}/checkpoint").awaitTermination()
+    return stream.read_stored(spark, f"{out_dir}/requests", STORED_SCHEMA)
 
 
 def request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +73,7 @@ def request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "request-counts")
     query = stream.start_counts(_raw_stream(spark, data_dir), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
-    return stream.read_batches(spark, f"{out}/counts", COUNTS_SCHEMA)
+    return stream.read_stored(spark, f"{out}/counts", COUNTS_SCHEMA)
 
 
 def append_requests_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Streaming ingestion of request messages.
 
-Messages are read as a file stream with the declared schema, deduplicated by
-``msg_id`` in the stream's state store, validated with the same expression as
-the batch path, and written with ``foreachBatch``. Every micro-batch
-overwrites its own ``batch=<id>`` folder, so replaying a batch after a
-failure rewrites the same files: together with the checkpoint this gives
-exactly-once tables that a restart resumes without loss or duplicates.
+Messages are read as a file stream with the declared schema. Each micro-batch
+drops the messages that the request table or the quarantine already holds,
+validates the others with the same expression as the batch path and appends
+them. The tables themselves say what is stored, so nothing else is remembered:
+a batch that runs again after a failure adds only what is missing, a delivery
+repeated after months is dropped, and the stream keeps no growing state.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.operators import requests as rq
@@ -18,45 +21,60 @@ from logsift.sources.tables import SCHEMAS
 from logsift.session import path_kind, ship_package
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw request deliveries arriving as Parquet files in ``folder``."""
-    reader = (spark.readStream.schema(SCHEMAS["requests_raw"])
-              .option("pathGlobFilter", file_glob))
+def table_stream(spark: SparkSession, path: str, table: str = "requests_raw",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of ``table`` as its Parquet files arrive: those of the folder ``path``, or that one file."""
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    folder, file_glob = (path, "*.parquet") if kind == "folder" else path.rsplit("/", 1)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Raw request deliveries of one table, stored as a file or as a folder of part files."""
-    kind = path_kind(spark, path)
-    if kind is None:
-        raise FileNotFoundError(path)
-    if kind == "folder":
-        return message_stream(spark, path)
-    folder, _, name = path.rpartition("/")
-    return message_stream(spark, folder, file_glob=name)
+def stored_tables(spark: SparkSession, folders: list[str], *columns: str) -> DataFrame | None:
+    """``columns`` of those ``folders`` that have been written, as one table."""
+    tables = [spark.read.parquet(f).select(*columns) for f in folders if path_kind(spark, f)]
+    return reduce(DataFrame.unionByName, tables) if tables else None
 
 
-def _batch_writer(accepted_dir: str, rejects_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rq.accepted(batch).write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
-            rq.rejected(batch).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
+def new_messages(batch: DataFrame, folders: list[str]) -> DataFrame:
+    """One delivery of each message in ``batch`` that none of the tables in ``folders`` holds.
+
+    Message numbers rise with time, so of a long table only the files around
+    the numbers of the batch are read, and only their ``msg_id``."""
+    stored = stored_tables(batch.sparkSession, folders, "msg_id")
+    if stored is not None:
+        low, high = batch.agg(F.min("msg_id"), F.max("msg_id")).first()
+        if low is not None:
+            batch = batch.join(stored.where(F.col("msg_id").between(low, high)), "msg_id", "left_anti")
+    return batch.dropDuplicates(["msg_id"])
 
 
 def start_ingest(stream: DataFrame, accepted_dir: str, rejects_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Validate deliveries and append accepted rows and rejects to their tables."""
-    ship_package(stream.sparkSession)
-    inspected = rq.inspect_requests(stream)
-    writer = (inspected.writeStream.foreachBatch(_batch_writer(accepted_dir, rejects_dir))
-              .option("checkpointLocation", checkpoint))
+    """Validate new messages and append them to the request table or the quarantine.
+
+    Starting again with the same folders goes on where the last start ended.
+    ``start`` counts the starts that stored something; each row keeps the one
+    that stored it."""
+    spark = stream.sparkSession
+    ship_package(spark)
+    folders = [accepted_dir, rejects_dir]
+    earlier = stored_tables(spark, folders, "start")
+    start = ((earlier.agg(F.max("start")).first()[0] if earlier is not None else None) or 0) + 1
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        inspected = rq.inspect_requests(new_messages(batch, folders), dedupe=False).persist()
+        try:
+            for rows, folder in ((rq.accepted(inspected), accepted_dir), (rq.rejected(inspected), rejects_dir)):
+                rows.withColumn("start", F.lit(start)).write.mode("append").parquet(folder)
+        finally:
+            inspected.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -83,8 +101,8 @@ def start_counts(stream: DataFrame, table_dir: str, checkpoint: str,
     return writer.start()
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A table written by micro-batches, without the batch column."""
-    if path_kind(spark, folder) is None:  # no micro-batch has run yet
+def read_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of a table that a stream writes; empty before its first micro-batch."""
+    if path_kind(spark, folder) is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).drop("batch")
+    return spark.read.schema(schema).parquet(folder)

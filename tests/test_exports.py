@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import Counter
+from urllib.parse import unquote
 
 import pytest
 
@@ -95,3 +96,30 @@ def test_capture_files_read_positionally(spark):
     assert len({r["flow_id"] for r in rows}) == 3
     assert {r["label"] for r in rows} == {"BENIGN", "dos – flood"}
     assert fl.clean(flows, "literal").count() == 2
+
+
+def test_flow_export(spark, sf001):
+    from logsift.plans import flow_jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="export-", dir=spark.conf.get("spark.checkpoint.dir")), "f")
+    report = exports.export_flows(spark, sf001, out)
+    merged = spark.read.csv(f"{out}/merged")
+    assert merged.count() == flow_jobs.flow_merge(spark, sf001).count()
+    classes = spark.read.parquet(f"{out}/balanced_by_class")
+    assert {r["label"]: r["count"] for r in classes.groupBy("label").count().collect()} == report["balanced_per_class"]
+    for label in report["balanced_per_class"]:  # a folder for each class, readable by itself
+        part = [p for p in os.listdir(f"{out}/balanced_by_class") if unquote(p) == f"label={label}"]
+        assert spark.read.parquet(f"{out}/balanced_by_class/{part[0]}").count() == report["balanced_per_class"][label]
+    assert spark.read.parquet(f"{out}/encoded").where("code is not null").select("label").distinct().count() == len(report["codes"])
+
+
+def test_request_export(spark, sf001):
+    from logsift.plans import request_jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="export-", dir=spark.conf.get("spark.checkpoint.dir")), "r")
+    report = exports.export_requests(spark, sf001, out)
+    stored = request_jobs.append_requests_to_store(spark, sf001)
+    assert report["stored_rows"] == stored.count() == spark.read.parquet(f"{out}/request_store").count()
+    assert sum(report["rejects"].values()) == request_jobs.request_rejects(spark, sf001).count()
+    ids = {int(r[0]) for r in spark.read.csv(f"{out}/request_store_text", multiLine=True).select("_c0").collect()}
+    assert ids == {r["req_id"] for r in stored.select("req_id").collect()}

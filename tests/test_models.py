@@ -203,3 +203,24 @@ def test_class_tables_go_to_the_flows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert fl.oversample(flows, 2).count() == 4
+
+
+def test_fits_of_one_fold_share_a_cache(spark, prepared):
+    rows, _ = prepared
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    settings = [dict(depth=4, impurity=c, min_leaf=leaf) for c in ("gini", "entropy") for leaf in (1, 3, 9, 27)]
+    together = md.fit_trees(rows, settings, threads=8)
+    alone = [md.fit_tree(rows, **s) for s in settings]
+    assert [m.toDebugString.split("\n")[1:] for m in together] == [m.toDebugString.split("\n")[1:] for m in alone]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_new_capture_is_classified_by_the_kept_model(spark, sf001):
+    flows = spark.read.parquet(f"{sf001}/flows.parquet").where(F.col("capture") == model_jobs.NEW_CAPTURE)
+    found = model_jobs.classify_new_capture(spark, sf001).toPandas().set_index("flow_id")
+    want = flows.select("flow_id", "label", fl.nonfinite_dirty().alias("dirty")).toPandas().set_index("flow_id")
+    assert sorted(found.index) == sorted(want.index)
+    found = found.loc[want.index]
+    assert (found.predicted.isna() == want.dirty).all()
+    known = found.dropna()
+    assert len(known) < 50 or (known.predicted == known.actual).mean() >= 0.85

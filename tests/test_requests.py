@@ -1,6 +1,9 @@
 """Request validation, streaming ingestion and stored-table edits."""
 
+import json
 import os
+import subprocess
+import sys
 import tempfile
 from collections import Counter
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from logsift.functions.requests import inspect_body
 from logsift.operators import requests as rq
 from logsift.plans import request_jobs
+from logsift.sources.tables import SCHEMAS
 from logsift.streaming import requests as stream
 from tests.oracle import spark_rows
 
@@ -82,29 +86,42 @@ def test_stream_equals_batch(spark, sf001):
     assert Counter(spark_rows(counts)) == Counter(spark_rows(batch_counts))
 
 
-def test_stream_restart_resumes_without_loss_or_duplicates(spark, sf001):
+def test_command_line_starts_go_on_where_the_last_ended(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/requests_raw.parquet")
     work = tempfile.mkdtemp(prefix="ingest-", dir=spark.conf.get("spark.checkpoint.dir"))
-    inbox = os.path.join(work, "inbox")
-    # Three deliveries of files; the last repeats messages of the first.
-    raw.where("msg_id % 3 = 0").coalesce(1).write.parquet(f"{inbox}/part1")
-    out = os.path.join(work, "out")
-    args = (f"{out}/accepted", f"{out}/rejects", f"{out}/checkpoint")
-
-    def run():
-        src = stream.message_stream(spark, inbox + "/*", file_glob="*.parquet")
-        stream.start_ingest(src, *args).awaitTermination()
 
-    run()
-    first = stream.read_batches(spark, f"{out}/accepted", request_jobs.ACCEPTED_SCHEMA).count()
-    raw.where("msg_id % 3 = 1").coalesce(1).write.parquet(f"{inbox}/part2")
-    raw.where("msg_id % 3 != 1").coalesce(1).write.parquet(f"{inbox}/part3")
-    run()
-    run()
-    got = stream.read_batches(spark, f"{out}/accepted", request_jobs.ACCEPTED_SCHEMA)
-    want = request_jobs.accepted_requests(spark, sf001)
-    assert 0 < first < got.count()
-    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+    def arrive(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{work}/requests_raw.parquet")
+
+    def start():
+        run = subprocess.run([sys.executable, "-m", "logsift", "ingest", "--data", work, "--out", f"{work}/out",
+                              "--master", "local[2]"], capture_output=True, text=True, timeout=300,
+                             env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+        assert run.returncode == 0, run.stderr
+        stored = spark.read.parquet(f"{work}/out/requests")
+        return json.loads(run.stdout), Counter(spark_rows(stored.select(*request_jobs.accepted_requests(spark, sf001).columns)))
+
+    arrive(raw.where("msg_id % 3 = 0"))
+    first, _ = start()
+    assert list(first["stored_by_start"]) == ["1"]
+    arrive(raw.where("msg_id % 3 = 1"))
+    arrive(raw.where("msg_id % 3 != 1"))  # repeats all messages of the first start
+    second, rows = start()
+    assert second["stored_by_start"]["1"] == first["stored_by_start"]["1"]
+    assert rows == Counter(spark_rows(request_jobs.accepted_requests(spark, sf001)))
+    assert sum(second["rejects"].values()) == request_jobs.request_rejects(spark, sf001).count()
+    assert start() == (second, rows)
+
+
+def test_batch_that_runs_again_adds_only_what_is_missing(spark):
+    work = tempfile.mkdtemp(prefix="again-", dir=spark.conf.get("spark.checkpoint.dir"))
+    # Made-up messages; two are stored before the progress of the stream is lost.
+    spark.createDataFrame([(i, None, "", b'{"host":"a"}' if i % 2 else b"[]") for i in range(6)],
+                          SCHEMAS["requests_raw"]).write.parquet(f"{work}/inbox")
+    spark.createDataFrame([(1, None, "a", None, None, 1), (5, None, "a", None, None, 1)],
+                          f"{request_jobs.ACCEPTED_SCHEMA}, start int").write.parquet(f"{work}/out/requests")
+    stored = request_jobs.resume_ingest(spark, f"{work}/inbox", f"{work}/out")
+    assert sorted((r["msg_id"], r["start"]) for r in stored.collect()) == [(1, 1), (3, 2), (5, 1)]
 
 
 def test_store_edits(spark, sf001):
@@ -144,13 +161,12 @@ def test_count_stream_restart_counts_each_message_once(spark, sf001):
     table, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
 
     def run():
-        src = stream.message_stream(spark, inbox + "/*", file_glob="*.parquet")
-        stream.start_counts(src, table, checkpoint).awaitTermination()
+        stream.start_counts(stream.table_stream(spark, inbox), table, checkpoint).awaitTermination()
 
-    raw.where("msg_id % 2 = 0").coalesce(1).write.parquet(f"{inbox}/part1")
+    raw.where("msg_id % 2 = 0").write.parquet(inbox)
     run()
-    raw.where("msg_id % 2 = 1").coalesce(1).write.parquet(f"{inbox}/part2")
-    raw.where("msg_id % 4 = 0").coalesce(1).write.parquet(f"{inbox}/part3")
+    raw.where("msg_id % 2 = 1").write.mode("append").parquet(inbox)
+    raw.where("msg_id % 4 = 0").write.mode("append").parquet(inbox)
     run()
     got = spark.read.parquet(table)
     want = rq.counts_by_host_method(request_jobs.accepted_requests(spark, sf001))
