@@ -116,29 +116,28 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
 def mixed_texts(docs: DataFrame, text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mix of ``docs`` as documents: one row for each document and pass of its source.
 
-    All columns stay. A text that a pass takes in part is cut behind its last
-    word taken; documents without words are not taken."""
+    All columns stay, and all texts are whole: the document in which a source
+    reaches its target is taken if the mix wants half of its words or more.
+    Documents without words are not taken."""
     docs = written(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-input")
     sizes = docs.select(F.col("__row").alias("row"), F.xxhash64(text, "__row").alias("key"),
                         F.col(source).alias("source"), word_count(text).alias("size"))
     _, spans = mix_documents(written(sizes, "mix-sizes"), **options)
-    taken = (spans.groupBy(F.col("row").alias("__row"), "pass")
-             .agg(F.max(F.col("start") + F.col("words")).cast("int").alias("__words")).drop("pass"))
-    # The pattern is built for each row; texts taken whole skip it.
-    cut = F.expr(f"array_join(slice(regexp_extract_all(`{text}`, '[\\\\x20\\\\x09-\\\\x0D]*[^\\\\x20\\\\x09-\\\\x0D]+', 0),"
-                 " 1, __words), '')")
-    return (docs.join(taken, "__row")
-            .withColumn(text, F.when(word_count(text) <= F.col("__words"), F.col(text)).otherwise(cut))
-            .drop("__row", "__words"))
+    taken = spans.groupBy(F.col("row").alias("__row"), "pass").agg(F.sum("words").alias("__words")).drop("pass")
+    return docs.join(taken, "__row").where(2 * F.col("__words") >= word_count(text)).drop("__row", "__words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a 5:2:1 mix of the sources, of 150% of the corpus, takes from each document."""
+    """Words that a 5:2:1 mix of the sources, of 150% of the corpus, takes from each document.
+
+    ``slot`` is the first turn of the schedule that takes from it: any long
+    stretch of documents in this order is near the target mix."""
     docs = written(read_corpus(spark, data_dir, "documents").select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("key"),
         "source", word_count().alias("size")), "mix-sizes")
     sources, spans = mix_documents(docs)
-    taken = spans.groupBy("row").agg(F.sum("words").alias("words"))
+    taken = spans.groupBy("row").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     return (docs.join(taken, "row", "left")
             .join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken"), "source",
+                    "slot"))

@@ -5,8 +5,8 @@ range-partitioned between them, and ranges that turn out overfull are sampled
 again and subdivided. There are many more ranges than shards, so placing the
 ranges largest first, each in the emptiest shard, makes shard sizes near equal.
 
-Records with equal keys stay together, unless they alone would fill more than
-a quarter of a shard: then the row hash, which orders them, divides them too.
+Records with equal keys stay together, unless their measured size is more than
+a whole shard: then the row hash, which orders them, divides them too.
 """
 
 from __future__ import annotations
@@ -44,12 +44,10 @@ def weighted_sample(records: DataFrame, total: int, samples: int) -> tuple[np.nd
     return drawn[["__key", "__row"]].to_numpy(np.int64), np.maximum(drawn["__size"].to_numpy(np.float64), step)
 
 
-def quantile_cuts(keys: np.ndarray, weights: np.ndarray, ranges: int, together: int,
-                  large: frozenset[int] = frozenset()) -> set[Cut]:
+def quantile_cuts(keys: np.ndarray, weights: np.ndarray, ranges: int, large: frozenset[int] = frozenset()) -> set[Cut]:
     """Boundaries of ``ranges`` equal shares of the sampled weight.
 
-    A key that spans boundaries becomes a range of its own; with more than
-    ``together`` of them, or if it is in ``large``, its rows are divided too."""
+    A key that spans boundaries becomes a range of its own; if it is in ``large``, its rows are divided too."""
     if not len(keys):
         return set()
     ends = np.cumsum(weights)
@@ -61,7 +59,7 @@ def quantile_cuts(keys: np.ndarray, weights: np.ndarray, ranges: int, together:
         cuts.add((key, LOWEST))
         if spans[key] > 1:
             cuts.add((key + 1, LOWEST))
-        if spans[key] > together or key in large:
+        if key in large:
             cuts.add((key, row))
     return cuts
 
@@ -106,7 +104,8 @@ def emptiest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
 def shard_records(records: DataFrame, shards: int, key: str, size: str, row: list[str]) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, gapless from 0).
 
-    ``key`` names what keeps records together (null is one key), ``size`` a
+    ``key`` names what keeps records together (null is one key; only one that
+    fills more than a shard is divided), ``size`` a
     positive number of bytes, and ``row`` the columns that tell records apart;
     records equal in all of them are interchangeable. Columns already called
     ``shard`` or ``slot`` are replaced. An empty table gives an empty table.
@@ -118,19 +117,18 @@ def shard_records(records: DataFrame, shards: int, key: str, size: str, row: lis
         "__size": F.col(size).cast("long")})
     total = records.agg(F.sum("__size")).first()[0] or 0
     ranges = int(min(MAX_RANGES, max(RANGES_PER_SHARD * shards, total // RANGE_BYTES)))
-    together = ranges // shards // 4
-    cuts = quantile_cuts(*weighted_sample(records, max(total, 1), ranges * SAMPLES_PER_RANGE), ranges, together)
+    cuts = quantile_cuts(*weighted_sample(records, max(total, 1), ranges * SAMPLES_PER_RANGE), ranges)
     while True:
         ordered = sorted(cuts)
         found = range_sizes(records, ordered)
         one_key = found["first"] == found["last"]
-        most = np.where(one_key, total / shards / 4, OVERFULL * total / ranges)
+        most = np.where(one_key, total / shards, OVERFULL * total / ranges)
         over = found[(found["size"] > most) & ((found["first"] < found["last"]) | (found["low"] < found["high"]))]
         if over.empty:
             break
         again = records.where(range_of(ordered)("__key", "__row").isin(over["range"].tolist()))
         parts = len(over) + int(2 * over["size"].sum() * ranges // total)
-        cuts |= quantile_cuts(*weighted_sample(again, int(over["size"].sum()), parts * SAMPLES_PER_RANGE), parts, together,
+        cuts |= quantile_cuts(*weighted_sample(again, int(over["size"].sum()), parts * SAMPLES_PER_RANGE), parts,
                               frozenset(over["first"][over["first"] == over["last"]].tolist()))
         if len(cuts) == len(ordered):
             break

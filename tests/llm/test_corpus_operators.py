@@ -120,6 +120,17 @@ def test_shards_are_gapless_even_and_keep_copies_together(spark):
     assert all(len(s) == 1 for k, s in keys.items() if k != "hot")
 
 
+def test_group_that_fits_in_a_shard_is_never_divided(spark):
+    rows = [(i, f"k{i}", 50) for i in range(2000)] + [(9000 + i, f"big{i % 3}", 50) for i in range(1440)]
+    table = written(spark.createDataFrame(rows, "id long, k string, size long"), "shard-test")
+    shards, sizes = defaultdict(set), Counter()
+    for r in sharding.shard_records(table, 7, "k", "size", ["id"]).collect():  # 491 rows fit, each big group has 480
+        shards[r.k].add(r.shard)
+        sizes[r.shard] += r.size
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 @pytest.mark.parametrize("lengths", [[1] * 9, [2048] * 5, [1500, 700, 548, 1348] * 40, list(range(1, 2049))])
 def test_packing_fills_sequences_without_gaps_or_overlaps(lengths):
     places = sorted(packing.plan_sequences(Counter(lengths)), key=lambda p: (p.length, p.rank))
@@ -154,10 +165,13 @@ def test_mix_meets_its_targets(docs, spark):
     for i, t in enumerate(texts()):
         sizes[i % 3] += len((t or "").split())
     targets = mixing.target_words([sizes[2], sizes[1], sizes[0]])
-    taken = Counter()
+    taken, largest = Counter(), Counter()
     for r in found.collect():
+        assert r.text in texts()  # whole
         taken[r.source] += len(r.text.split())
-    assert [taken[s] for s in ("a", "b", None)] == pytest.approx(targets, rel=0.01, abs=3)
+        largest[r.source] = max(largest[r.source], len(r.text.split()))
+    for source, target in zip(("a", "b", None), targets):
+        assert abs(taken[source] - target) <= largest[source] / 2 + 3
     assert mixing.mixed_texts(docs.limit(0)).count() == 0
 
 
