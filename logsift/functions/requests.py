@@ -3,8 +3,9 @@
 A message body is accepted when it is valid UTF-8, exactly one JSON text
 (white space around it allowed), an object, with no top-level key twice and
 no key outside ``REQUEST_FIELDS``. Spark's JSON functions accept trailing
-text and reject nested duplicate keys, so the check is a small Python helper
-run over Arrow batches (``pandas_udf``); everything around it stays in the JVM.
+text and reject nested duplicate keys. Plain messages, objects of known keys with
+unescaped strings or null, are told by a pattern and read by built-in
+expressions; only the others go to a Python helper, over Arrow batches.
 """
 
 from __future__ import annotations
@@ -110,6 +111,37 @@ def _inspect(bodies: pd.Series) -> pd.DataFrame:
                         columns=["reason", *REQUEST_FIELDS, "keys"])
 
 
+_SPACE = r"[ \t\n\r]*"
+_TEXT = r'"[^"\\\x00-\x1f]*"'
+_PAIR = rf'"(?:{"|".join(REQUEST_FIELDS)})"{_SPACE}:{_SPACE}(?:{_TEXT}|null){_SPACE}'
+PLAIN = rf"^{_SPACE}\{{{_SPACE}(?:{_PAIR}(?:,{_SPACE}{_PAIR}){{0,{len(REQUEST_FIELDS) - 1}}})?\}}{_SPACE}\z"
+
+
+def is_plain(body: Column) -> Column:
+    """Whether built-in expressions can read the message; never NULL.
+
+    Plain strings hold no quotes, so a quoted name before a colon is always a key."""
+    text = body.cast("string")
+    plain = F.is_valid_utf8(text) & text.rlike(PLAIN)
+    for name in REQUEST_FIELDS:
+        plain &= F.regexp_count(text, F.lit(f'"{name}"{_SPACE}:')) <= 1
+    return F.coalesce(plain, F.lit(False))
+
+
+def _read_plain(body: Column) -> Column:
+    text = body.cast("string")
+    fields, keys = [], []
+    for name in REQUEST_FIELDS:
+        start = f'"{name}"{_SPACE}:{_SPACE}'
+        fields.append(F.when(text.rlike(f'{start}"'), F.regexp_extract(text, f'{start}"([^"]*)"', 1)).alias(name))
+        keys.append(F.when(text.rlike(start), F.lit(name)))
+    return F.struct(F.lit(None).cast("string").alias("reason"), *fields,
+                    F.array_compact(F.array(*keys)).alias("keys")).cast(INSPECTION_TYPE)
+
+
 def inspect_request(body: Column) -> Column:
-    """Struct of reason (NULL when accepted), host, method, user_agent, keys."""
-    return _inspect(body)
+    """Struct of reason (NULL when accepted), host, method, user_agent, keys.
+
+    For a plain message Python gets a NULL instead of its text."""
+    plain = is_plain(body)
+    return F.when(plain, _read_plain(body)).otherwise(_inspect(F.when(~plain, body)))

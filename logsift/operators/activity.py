@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.events import (ACTIVITY_WORD_CODES, action_code, action_hour_token,
                                       event_day, event_hour, event_time)
+from logsift.session import written
 from logsift.sources.tables import LOG_KINDS
 
 EVENT_KEY = ["source", "id"]
@@ -118,6 +119,34 @@ def incident_timeline(logs: dict[str, DataFrame], gateway_log: DataFrame, answer
                                                "object", F.col("label").alias("flagged"))
 
 
+def exposure_spread(events: DataFrame) -> DataFrame:
+    """Users and machines that flagged events could have compromised, and from when.
+
+    A flagged event exposes its user and its machine. An event of an exposed
+    user exposes the machine from then on, and the other way round. Each round
+    lets exposure cross one more event, from all that the last round exposed
+    earlier than before; it ends when nothing is. ``events`` has user, pc, ts and label."""
+    met = written(sequenced(events).where(F.col("pc").isNotNull()).groupBy("user", "pc", "ts").agg(F.max("label").alias("label")),
+                  "meetings")
+    ends = {"user": "pc", "pc": "user"}
+    found = reduce(DataFrame.unionByName, [
+        met.where("label = 1").groupBy(F.lit(kind).alias("kind"), F.col(kind).alias("name")).agg(F.min("ts").alias("exposed_at"))
+        for kind in ends])
+    found = written(found.withColumn("fresh", F.lit(True)), "exposed")
+    while not found.where("fresh").isEmpty():
+        reached = reduce(DataFrame.unionByName, [
+            met.join(found.where(F.col("fresh") & (F.col("kind") == kind)).select(F.col("name").alias(kind), "exposed_at"), kind)
+            .where(F.col("ts") >= F.col("exposed_at")).groupBy(F.lit(other).alias("kind"), F.col(other).alias("name"))
+            .agg(F.min("ts").alias("exposed_at")) for kind, other in ends.items()])
+        known = F.min(F.when(~F.col("new"), F.col("exposed_at")))
+        found = written(found.select("kind", "name", "exposed_at", F.lit(False).alias("new"))
+                        .unionByName(reached.withColumn("new", F.lit(True))).groupBy("kind", "name")
+                        .agg(F.min("exposed_at").alias("exposed_at"), known.alias("known"))
+                        .select("kind", "name", "exposed_at", (F.col("known").isNull() | (F.col("exposed_at") < F.col("known")))
+                                .alias("fresh")), "exposed")
+    return found.drop("fresh")
+
+
 # ---------------------------------------------------------------- key reports
 
 def flagged_counts_by_source(answer_keys: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.numeric import is_finite_decimal, text_to_double
-from logsift.operators.ordering import hash_prefix_bucket, positions_in_groups
+from logsift.operators.ordering import hash_prefix_bucket
 
 N_FEATURES = 78
 FEATURES = [f"f{i}" for i in range(N_FEATURES)]
@@ -91,7 +91,7 @@ def duplicate_groups(flows: DataFrame) -> DataFrame:
             .select("first_flow_id", "copies", "label"))
 
 
-def join_classes(flows: DataFrame, classes: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+def join_classes(flows: DataFrame, classes: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join flows with a table of one row per class.
 
     One class may hold most flows, so they stay where they are and the class
@@ -195,19 +195,31 @@ def split_key(seed: int, key: str = "flow_id") -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
+def class_cuts(flows: DataFrame, train_share: float, seed: int, key: str) -> DataFrame:
+    """Per class, ``cut``: the last of its first floor(share * n) rows in a seeded random order.
+
+    Counts per piece of the order tell in which piece the row lies, so only that
+    piece of each class is ranked, and only keys and labels are read."""
+    keys = labelled(flows).select("label", split_key(seed, key).alias("_h"), F.col(key).alias("_key"))
+    keys = keys.withColumn("_piece", hash_prefix_bucket(F.col("_h"), 16))
+    pieces = keys.groupBy("label", "_piece").agg(F.count(F.lit(1)).alias("_rows"))
+    upto, whole = Window.partitionBy("label").orderBy("_piece"), Window.partitionBy("label")
+    wanted = F.floor(F.sum("_rows").over(whole) * F.lit(train_share))
+    holding = (pieces.withColumn("_rest", wanted - F.sum("_rows").over(upto) + F.col("_rows"))
+               .where((F.col("_rest") >= 1) & (F.col("_rest") <= F.col("_rows"))).drop("_rows"))
+    place = F.row_number().over(whole.orderBy("_h", "_key"))
+    return (join_classes(keys, holding, ["label", "_piece"]).withColumn("_place", place)
+            .where(F.col("_place") == F.col("_rest")).select("label", F.struct("_h", "_key").alias("cut")))
+
+
 def stratified_split(flows: DataFrame, train_share: float = 0.8, seed: int = 42,
                      key: str = "flow_id") -> DataFrame:
     """Per class exactly floor(share * n) rows are ``train``, the rest ``test``.
 
-    Rows are ranked within their class by a seeded hash; the ranking is cut
-    into hash-prefix pieces so the majority class is sorted by many tasks.
-    """
-    keyed = flows.withColumn("_h", split_key(seed, key))
-    placed = positions_in_groups(keyed, ["label"], ["_h", key],
-                                 hash_prefix_bucket(F.col("_h")), "_pos", "_n")
-    cut = F.floor(F.col("_n") * F.lit(train_share))
-    return (placed.withColumn("part", F.when(F.col("_pos") <= cut, "train").otherwise("test"))
-            .drop("_h", "_pos", "_n"))
+    The flows stay where they are: each compares its seeded hash with the cut of its class."""
+    rows = join_classes(labelled(flows), class_cuts(flows, train_share, seed, key), "label", "left")
+    train = F.struct(split_key(seed, key).alias("_h"), F.col(key).alias("_key")) <= F.col("cut")
+    return rows.withColumn("part", F.when(train, "train").otherwise("test")).drop("cut")
 
 
 def sample(flows: DataFrame, fraction: float, seed: int = 42, key: str = "flow_id") -> DataFrame:
@@ -217,3 +229,38 @@ def sample(flows: DataFrame, fraction: float, seed: int = 42, key: str = "flow_i
     the input is partitioned."""
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return flows.where(u < F.lit(fraction))
+
+
+def capture_drift(flows: DataFrame) -> DataFrame:
+    """Per capture and feature, the greatest distance between its distribution and that of all other captures.
+
+    Equal values are counted first. Running counts go in two levels: within
+    pieces of the number line, which are finer near zero, and over the pieces.
+    Distributions only need comparing at, and right before, values of the capture."""
+    values = flows.select("capture", F.posexplode(feature_array()).alias("i", "x")).where(F.abs("x") < float("inf"))
+    piece = F.floor(F.signum("x") * F.log1p(F.abs("x")) * 64)
+    cells = values.groupBy("i", piece.alias("piece"), "x", "capture").agg(F.count(F.lit(1)).alias("n"))
+    pieces = cells.groupBy("i", "piece", "capture").agg(F.sum("n").alias("n"))
+
+    def upto(order: str, *group: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, 0))
+
+    def within(*group: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*group))
+
+    ahead = pieces.select("i", "piece", "capture", (upto("piece", "i", "capture") - F.col("n")).alias("own_ahead"),
+                          (upto("piece", "i") - within("i", "piece")).alias("all_ahead"),
+                          within("i", "capture").alias("flows"), (within("i") - within("i", "capture")).alias("others"))
+    at = cells.select("i", "piece", "capture", "n", within("i", "piece", "x").alias("alike"),
+                      upto("x", "i", "piece", "capture").alias("own"), upto("x", "i", "piece").alias("all"))
+    own, every = F.col("own") + F.col("own_ahead"), F.col("all") + F.col("all_ahead")
+    apart = [F.abs(a / F.col("flows") - (b - a) / F.when(F.col("others") > 0, F.col("others")))
+             for a, b in ((own, every), (own - F.col("n"), every - F.col("alike")))]
+    found = (at.join(ahead, ["i", "piece", "capture"]).groupBy("capture", "i")
+             .agg(F.max("flows").alias("flows"), F.max(F.greatest(*apart)).alias("distance")))
+    total = values.groupBy("i").agg(F.count(F.lit(1)).alias("total"))
+    grid = flows.select("capture").distinct().withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(N_FEATURES - 1))))
+    counted = grid.join(found, (grid["capture"].eqNullSafe(found["capture"])) & (grid["i"] == found["i"]), "left").select(
+        grid["capture"], grid["i"], F.coalesce("flows", F.lit(0)).alias("flows"), "distance").join(total, "i", "left")
+    return counted.select("capture", F.concat(F.lit("f"), F.col("i").cast("string")).alias("feature"), "flows",
+                          (F.coalesce("total", F.lit(0)) - F.col("flows")).alias("others"), "distance")

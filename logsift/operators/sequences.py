@@ -79,7 +79,8 @@ def sequence_positions(events: DataFrame, group_cols: Sequence[str] = USER_DAY,
     shuffle (fields inside the gathered pieces cannot be pruned later)."""
     cols = list(dict.fromkeys([*group_cols, *SEQUENCE_ORDER, *keep]))
     return positions_in_groups(sequenced(events).select(*cols), group_cols, SEQUENCE_ORDER,
-                               second_bucket(F.col("ts")), "pos", size_col)
+                               second_bucket(F.col("ts")), "pos", size_col,
+                               span=None if "day" in group_cols else 86_400)
 
 
 def all_chunks(events: DataFrame, group_cols: Sequence[str] = USER_DAY,
@@ -223,12 +224,17 @@ def approx_distinct_users_per_day(events: DataFrame, rsd: float = 0.01) -> DataF
 
 def running_history(events: DataFrame) -> DataFrame:
     """For every sequenced event, its user-day's codes up to and including its
-    second (events in the same second see each other), in sequence order."""
-    seq = sequenced(events)
-    upto = Window.partitionBy(*USER_DAY).orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
+    second (events in the same second see each other), in sequence order.
+
+    Each second is sorted once, as a block; a history is the blocks up to it."""
     item = F.struct(*[F.col(c) for c in SEQUENCE_ORDER], F.col("activity").alias("code"))
-    hist = F.array_sort(F.collect_list(F.when(F.col("activity").isNotNull(), item)).over(upto))
-    return seq.select("source", "id", F.transform(hist, lambda x: x["code"]).alias("history"))
+    blocks = (sequenced(events).repartition(*USER_DAY)  # serves the blocks and the window
+              .groupBy(*USER_DAY, second_bucket(F.col("ts")).alias("_second"))
+              .agg(F.array_sort(F.collect_list(item)).alias("_items")))
+    upto = Window.partitionBy(*USER_DAY).orderBy("_second").rowsBetween(Window.unboundedPreceding, 0)
+    codes = F.transform(F.filter("_items", lambda x: x["code"].isNotNull()), lambda x: x["code"])
+    return (blocks.withColumn("history", F.flatten(F.collect_list(codes).over(upto)))
+            .select(F.explode("_items").alias("_item"), "history").select("_item.source", "_item.id", "history"))
 
 
 def user_hour_profile(events: DataFrame, day_start: int = 6, day_end: int = 20) -> DataFrame:

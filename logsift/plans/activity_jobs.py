@@ -113,6 +113,11 @@ def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.unusual_days(act.encode_events(act.log_events(read_logs(spark, data_dir))))
 
 
+def exposure_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and machines that flagged events could have compromised, and from when."""
+    return act.exposure_spread(_events(spark, data_dir))
+
+
 def sort_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled user-day sequences in user, then day order."""
     return seq.sort_sequences(seq.labelled_sequences(_events(spark, data_dir)))

@@ -96,6 +96,11 @@ def sample_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         "flow_id", "capture", "label")
 
 
+def capture_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of a capture strays from that of all others; a classifier trained on those may fail there."""
+    return fl.capture_drift(read_table(spark, data_dir, "flows"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _FEATURE_LIST = ", ".join(

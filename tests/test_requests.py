@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import subprocess
 import sys
 import tempfile
@@ -10,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.functions.requests import inspect_body
+from logsift.functions.requests import inspect_body, inspect_request, is_plain
 from logsift.operators import requests as rq
 from logsift.plans import request_jobs
 from logsift.sources.tables import SCHEMAS
@@ -59,6 +60,32 @@ def test_inspection_in_spark_matches_helper(spark):
     assert got == {i: reason for i, (_, reason, _) in enumerate(MESSAGES)}
 
 
+def test_plain_messages_are_read_alike_without_python(spark):
+    rng = random.Random(5)
+    # Made-up messages, most of them plain, with near misses of every rule.
+    names = ['"host"', '"method"', '"user_agent"', '"path"', '"ho\\u0073t"', "host"]
+    values = ['"a.example"', '""', '"é ☃"', "null", '"host"', '"{:,}"', "7", '"a\\"b"', '"tab\there"', "{}", "nul", '"\x7f"']
+
+    def message() -> bytes:
+        plain = rng.random() < 0.7
+        pairs = [f"{rng.choice(names[:3] if plain else names)}{rng.choice(['', ' '])}:{rng.choice(values[:6] if plain else values)}"
+                 for _ in range(rng.randrange(4))]
+        end = rng.choice(["}", "} ", "}\n"] if plain else ["}", "}x", "", ",}"])
+        return (rng.choice(["{", " {", "\n{ "]) + rng.choice([",", " , "]).join(pairs) + end).encode()
+
+    bodies = [message() for _ in range(3000)] + [b'{"host":"\xff"}', b'{"host":"a"}\x00', None, '\ufeff{"host":"a"}'.encode()]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body binary").select(
+        "i", is_plain(F.col("body")).alias("plain"), inspect_request(F.col("body")).alias("found")).collect()
+    for r in rows:
+        want = inspect_body(bodies[r["i"]])
+        found = r["found"].asDict()
+        assert {k: sorted(v) if k == "keys" and v else v for k, v in found.items()} == \
+            {k: sorted(v) if k == "keys" and v else v for k, v in want.items()}, bodies[r["i"]]
+        assert not r["plain"] or want["reason"] is None
+    accepted = sum(inspect_body(b)["reason"] is None for b in bodies)
+    assert sum(r["plain"] for r in rows) > 0.8 * accepted > 800
+
+
 def test_rejects_and_accepted_partition_the_messages(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/requests_raw.parquet")
     ids = raw.select("msg_id").distinct().count()
