@@ -13,20 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.session import path_kind
 
+# Quotes inside a value are doubled. Only a missing value is null: quoted empty text
+# stays text, which takes a null marker that no value equals.
+QUOTING = {"escape": '"'}
+READ = {**QUOTING, "nullValue": "\x00"}
+
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def read_csv_header(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
-    """Headed CSV file(s) read with ``schema`` by position."""
-    return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "true")
-            .option("mode", "PERMISSIVE").csv(path))
+def read_csv_header(spark: SparkSession, path: str | Sequence[str], schema: str,
+                    multiline: bool = True, header: bool = True) -> DataFrame:
+    """Headed CSV file(s) read with ``schema`` by position.
+
+    Values can hold line breaks; a file is then read by one task. Without
+    ``multiline`` they end the row, and several tasks share a large file."""
+    return (spark.read.schema(schema).options(header=str(header).lower(), enforceSchema="true", mode="PERMISSIVE",
+                                              multiLine=str(multiline).lower(), **READ).csv(path))
 
 
 def read_csv_positional(spark: SparkSession, path: str | Sequence[str], schema: str,
-                        header: bool = False) -> DataFrame:
+                        header: bool = False, multiline: bool = True) -> DataFrame:
     """CSV whose columns are known only by position; ``schema`` names them."""
-    return read_csv_header(spark, path, schema) if header else (
-        spark.read.schema(schema).option("header", "false").csv(path))
+    return read_csv_header(spark, path, schema, multiline, header)
 
 
 def read_answer_keys(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
@@ -51,7 +59,7 @@ def read_captures(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     ``flow_id`` a unique number per flow."""
     from pyspark.sql import functions as F
 
-    raw = read_csv_header(spark, paths, CAPTURE_FIELDS)
+    raw = read_csv_header(spark, paths, CAPTURE_FIELDS, multiline=False)
     name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
     return raw.select(F.monotonically_increasing_id().alias("flow_id"), name.alias("capture"),
                       *[F.col(f"f{i}") for i in range(78)], "label")
@@ -72,7 +80,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, success_marker: boo
     """Write CSV in parallel (one file per task). ``partition_by`` writes one
     folder per value, e.g. per class or per log kind."""
     writer = df.write.mode(mode).options(header=str(header).lower(), ignoreLeadingWhiteSpace="false",
-                                         ignoreTrailingWhiteSpace="false")
+                                         ignoreTrailingWhiteSpace="false", **QUOTING)
     if not success_marker:
         writer = writer.options(**NO_SUCCESS_MARKER)
     if partition_by:

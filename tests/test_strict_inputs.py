@@ -11,7 +11,7 @@ from logsift.functions.numeric import is_finite_decimal
 from logsift.functions.requests import inspect_body
 from logsift.operators.ordering import positions_in_groups
 from logsift.plans import request_jobs
-from logsift.sources.text import read_csv_header, write_csv
+from logsift.sources.text import read_csv_header, read_csv_positional, write_csv
 
 BODIES = [b'{"host":"a.example","method":"GET","user_agent":"x"}', b'{"host":"\\ud800","method":"GET"}', b'{}', b'[]',
           b'{"host":1e400}']
@@ -64,3 +64,12 @@ def test_ranking_reads_its_input_once(spark, tmp_path):
     assert {(r.id, r.pos) for r in ranked.collect()} == {(i, i // 3 + 1) for i in range(100)}
     plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1 or "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, header):
+    texts = ["", None, " ", "a\nb", "a\r\nb\n", 'say "no"', '"', '\\', 'a\\"b\\', "a,b", "é☃", "null", "#x", "\t"]
+    rows = [(i, t, 1.5) for i, t in enumerate(texts)]
+    write_csv(spark.createDataFrame(rows, "i int, t string, x double"), f"{tmp_path}/t", header=header)
+    read = read_csv_header if header else read_csv_positional
+    assert sorted(map(tuple, read(spark, f"{tmp_path}/t", "i int, t string, x double").collect())) == rows
