@@ -1,17 +1,16 @@
-"""Removal of repeated passages by a depth-limited radix sort of suffixes.
+"""Removal of repeated passages by grouping windows of bytes in passes.
 
 A byte goes if a string of DEPTH bytes that covers it also starts earlier: in a
-document with a smaller doc_id, or earlier in its own. Suffixes are so ordered
-by their first DEPTH bytes only, and equal ones are exactly the repeated windows.
-The passes go from the most significant digit on, and what a pass finds unique
-takes no part in the next:
-
-1. The first digit is the KEY bytes whose hash is smallest in the window. Equal
-   windows have it at the same place, and runs of neighbouring windows share
-   it, so that only some 3 suffixes for 100 bytes are sorted.
-2. The second digit is all that a run covers. Runs equal in it repeat whole.
-3. Of runs that share the first digit only, as at the ends of a passage, each
-   window is sorted by itself.
+document with a smaller doc_id, or earlier in its own. Windows of DEPTH bytes
+are grouped by hashes, never sorted as text, until the groups left are exactly
+the repeated windows. What a pass finds unique takes no part in the next:
+
+1. By the KEY bytes whose hash is smallest in the window. Equal windows have it
+   at the same place, and runs of neighbouring windows share it, so that only
+   some 3 rows for 100 bytes are grouped.
+2. By all that a run covers. Runs equal in it repeat whole.
+3. Of runs that share the first key only, as at the ends of a passage, each
+   window by itself.
 """
 
 from __future__ import annotations
