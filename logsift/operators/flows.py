@@ -7,6 +7,8 @@ A flow row holds ``flow_id``, ``capture``, 78 positional features ``f0`` ..
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +86,13 @@ def dirt_by_capture(flows: DataFrame) -> DataFrame:
 
 def duplicate_groups(flows: DataFrame) -> DataFrame:
     """Groups of two or more flows with equal features and label (text rates
-    compared as text, NULL equal to NULL)."""
-    return (flows.groupBy(*FEATURES, "label")
+    compared as text, NULL equal to NULL).
+
+    Most flows are alone. Counting hashes finds those that may not be, and only
+    they are compared by all columns."""
+    flows = flows.select("flow_id", *FEATURES, "label").withColumn("_hash", F.xxhash64(*FEATURES, "label"))
+    repeated = flows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
+    return (flows.join(repeated, "_hash", "left_semi").groupBy(*FEATURES, "label")
             .agg(F.min("flow_id").alias("first_flow_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_flow_id", "copies", "label"))
@@ -195,31 +202,50 @@ def split_key(seed: int, key: str = "flow_id") -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def class_cuts(flows: DataFrame, train_share: float, seed: int, key: str) -> DataFrame:
-    """Per class, ``cut``: the last of its first floor(share * n) rows in a seeded random order.
+def class_cuts(flows: DataFrame, ends: Callable[[Column], Column], seed: int, key: str) -> DataFrame:
+    """Per class, ``cuts``: its rows at the places ``ends(n)`` of a seeded random order of its n rows.
 
-    Counts per piece of the order tell in which piece the row lies, so only that
-    piece of each class is ranked, and only keys and labels are read."""
+    ``ends`` gives an array of places from 1; those below 1 have no cut. Counts
+    per piece of the order tell in which pieces the rows lie, so only those
+    pieces of each class are ranked, and only keys and labels are read."""
     keys = labelled(flows).select("label", split_key(seed, key).alias("_h"), F.col(key).alias("_key"))
     keys = keys.withColumn("_piece", hash_prefix_bucket(F.col("_h"), 16))
     pieces = keys.groupBy("label", "_piece").agg(F.count(F.lit(1)).alias("_rows"))
     upto, whole = Window.partitionBy("label").orderBy("_piece"), Window.partitionBy("label")
-    wanted = F.floor(F.sum("_rows").over(whole) * F.lit(train_share))
-    holding = (pieces.withColumn("_rest", wanted - F.sum("_rows").over(upto) + F.col("_rows"))
-               .where((F.col("_rest") >= 1) & (F.col("_rest") <= F.col("_rows"))).drop("_rows"))
-    place = F.row_number().over(whole.orderBy("_h", "_key"))
-    return (join_classes(keys, holding, ["label", "_piece"]).withColumn("_place", place)
-            .where(F.col("_place") == F.col("_rest")).select("label", F.struct("_h", "_key").alias("cut")))
+    holding = (pieces.withColumns({"_ends": ends(F.sum("_rows").over(whole)),
+                                   "_ahead": F.sum("_rows").over(upto) - F.col("_rows")})
+               .withColumn("_rests", F.expr("filter(transform(_ends, e -> e - _ahead), r -> r between 1 and _rows)"))
+               .where(F.size("_rests") > 0).select("label", "_piece", "_rests"))
+    place = F.row_number().over(Window.partitionBy("label", "_piece").orderBy("_h", "_key"))
+    return (join_classes(keys, holding, ["label", "_piece"]).withColumn("_place", place.cast("long"))
+            .where(F.array_contains("_rests", F.col("_place")))
+            .groupBy("label").agg(F.collect_list(F.struct("_h", "_key")).alias("cuts")))
+
+
+def stratified_parts(flows: DataFrame, ends: Callable[[Column], Column], seed: int, key: str = "flow_id",
+                     out: str = "part") -> DataFrame:
+    """Add ``out``: how many cuts of its class (see :func:`class_cuts`) lie at or behind each labelled row.
+
+    The flows stay where they are: each compares its seeded hash with the cuts of its class."""
+    rows = join_classes(labelled(flows), class_cuts(flows, ends, seed, key), "label", "left")
+    own = F.struct(split_key(seed, key).alias("_h"), F.col(key).alias("_key"))
+    behind = F.size(F.filter(F.coalesce("cuts", F.array()), lambda cut: own <= cut))
+    return rows.withColumn(out, behind).drop("cuts")
 
 
 def stratified_split(flows: DataFrame, train_share: float = 0.8, seed: int = 42,
                      key: str = "flow_id") -> DataFrame:
-    """Per class exactly floor(share * n) rows are ``train``, the rest ``test``.
+    """Per class exactly floor(share * n) rows are ``train``, the rest ``test``."""
+    rows = stratified_parts(flows, lambda n: F.array(F.floor(n * F.lit(train_share))), seed, key)
+    return rows.withColumn("part", F.when(F.col("part") == 1, "train").otherwise("test"))
+
+
+def stratified_folds(flows: DataFrame, k: int, seed: int, key: str = "flow_id") -> DataFrame:
+    """Add ``fold`` (0 to k-1): the rows of a class in k random parts whose sizes differ by one at most."""
+    def ends(n: Column) -> Column:
+        return F.array(*[F.floor(n * i / k) for i in range(1, k)])
 
-    The flows stay where they are: each compares its seeded hash with the cut of its class."""
-    rows = join_classes(labelled(flows), class_cuts(flows, train_share, seed, key), "label", "left")
-    train = F.struct(split_key(seed, key).alias("_h"), F.col(key).alias("_key")) <= F.col("cut")
-    return rows.withColumn("part", F.when(train, "train").otherwise("test")).drop("cut")
+    return stratified_parts(flows, ends, seed, key, "fold")
 
 
 def sample(flows: DataFrame, fraction: float, seed: int = 42, key: str = "flow_id") -> DataFrame:

@@ -73,11 +73,13 @@ def test_depth_sweep(spark, sf001):
 
 def test_folds_are_stratified(spark, prepared):
     rows, _ = prepared
-    folded = model_jobs.with_folds(rows.where("part = 'train'"))
+    folded = fl.stratified_folds(rows.where("part = 'train'"), 10, 3)
     sizes = folded.groupBy("label", "fold").count().groupBy("label").agg(
         (F.max("count") - F.min("count")).alias("spread"), F.countDistinct("fold").alias("folds")).collect()
     for r in sizes:
         assert r["spread"] <= 1
+    assert folded.count() == rows.where("part = 'train'").count()
+    assert {r[0] for r in folded.select("fold").distinct().collect()} == set(range(10))
 
 
 def test_grid_search_small_grid(spark, prepared):
