@@ -4,8 +4,7 @@ A chat service often logs a conversation anew after every turn, so a log holds
 many conversations that are beginnings of longer ones. Each turn gets a hash of
 its conversation up to there. Those hashes, without the last of each
 conversation, are all proper beginnings; an anti-join against them leaves the
-conversations that nothing continues. Only hashes are shuffled until the texts
-of the remaining turns are brought together.
+conversations that nothing continues. The anti-join moves only hashes.
 """
 
 from __future__ import annotations
@@ -22,21 +21,21 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
 
     The hash sums hashes of turns with their places, so that it rolls on from
     turn to turn; two 64-bit sums together tell beginnings apart."""
-    order = Window.partitionBy("conv_id").orderBy("turn", "role_key", "text_key")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rolling = order.rowsBetween(Window.unboundedPreceding, 0)
     wide = "decimal(38,0)"  # a sum of 64-bit hashes that can't overflow
+    same = F.struct("turn", "role", "text")
 
     def total(seed: int) -> Column:
         return F.sum(F.xxhash64(F.lit(seed), "length", "role_key", "text_key").cast(wide)).over(rolling)
 
-    return (turns.select("conv_id", "turn", F.xxhash64(F.lit(3), "role").alias("role_key"),
-                         F.concat(F.xxhash64("text").cast("string"), F.lit("/"),
-                                  F.coalesce(F.crc32(F.encode("text", "UTF-8")), F.lit(-1)).cast("string"))
-                         .alias("text_key"))
-            .distinct()
+    return (turns.select("*", same.eqNullSafe(F.lag(same).over(order)).alias("repeat")).where("not repeat")
+            .withColumn("role_key", F.xxhash64(F.lit(3), "role"))
+            .withColumn("text_key", F.concat(
+                F.xxhash64("text").cast("string"), F.lit("/"),
+                F.coalesce(F.crc32(F.encode("text", "UTF-8")), F.lit(-1)).cast("string")))
             .withColumn("length", F.row_number().over(order))
-            .withColumn("prefix", F.concat_ws("/", total(1).cast("string"), total(2).cast("string")))
-            .select("conv_id", "length", "prefix",
+            .select("conv_id", "length", F.concat_ws("/", total(1).cast("string"), total(2).cast("string")).alias("prefix"),
                     F.lead("length").over(order).isNull().alias("last")))
 
 

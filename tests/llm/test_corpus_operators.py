@@ -197,6 +197,31 @@ def test_only_maximal_conversations_are_rendered(spark):
         (1, 3, 2, "<|user|>\nhi\n<|assistant|>\n\n<|user|>\nbye\n"), (5, 1, 1, "<|user|>\nother\n")}
 
 
+def test_chats_match_a_comparison_of_all_pairs(spark):
+    # Chats made up for the test: many share beginnings, turn numbers, roles or texts, or lack them.
+    pick = random.Random(8)
+    rows = [(c, pick.choice([None, 0, 1, 1, 2]), pick.choice([None, "a", "b"]), pick.choice([None, "", "x", "y"]))
+            for c in range(400) for _ in range(pick.randint(1, 4))]
+    rows += pick.sample(rows, 50)
+
+    def order(turn):
+        return [(value is not None, value) if value is not None else (False,) for value in turn]
+
+    chats = {c: tuple(sorted({r[1:] for r in rows if r[0] == c}, key=order)) for c in range(400)}
+    # Turn numbers order the turns; a conversation is what was said by whom.
+    said = {c: tuple(t[1:] for t in turns) for c, turns in chats.items()}
+    begun = {s[:n] for s in said.values() for n in range(1, len(s))}
+    wanted = {}
+    for c, s in said.items():
+        if s not in begun:
+            first, count = wanted.get(s, (c, 0))
+            wanted[s] = first, count + 1
+    found = chat.rendered_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {(r.conv_id, r.n_turns, r.snapshots, r.text) for r in found.collect()} == {
+        (c, len(s), n, "".join(f"<|{role or 'unknown'}|>\n{text or ''}\n" for role, text in s))
+        for s, (c, n) in wanted.items()}
+
+
 def test_url_rules(spark):
     urls = {"http://a.com/x": "allow", "http://EXAMPLE.com/en/1": "block", "http://www.example.com/en/": "allow",
             "http://notexample.com/en/": "allow", "x://a.net/es/?q": "block", "x://spam-farm.org": "block",
