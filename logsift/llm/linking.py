@@ -3,7 +3,10 @@
 Pairs are compared inside tasks and never written out: each row comes back with
 the smallest row it is connected to in its block, which is enough to join up
 components. Long lists are cut into chunks, and every two chunks meet in a block
-of their own, so that one list is spread over many tasks.
+of their own, so that one list is spread over many tasks. Where only components
+matter, the rows of a long list first meet a few leaders. Those that one leader
+connects need no comparison with each other, so a list of similar rows costs
+work in proportion to its length.
 """
 
 from __future__ import annotations
@@ -12,15 +15,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.common import written
 
 CHUNK = 512  # rows of a list that stay together
 BIN_ROWS = 500  # rows that a group handed to Python holds on average
+LEADERS = 8  # rows of a long list that all others are compared with first
 
 # From the rows of a block to a matrix: which are linked, and which pairs count here.
+# Only pairs with a row whose ``asks`` is true are needed.
 Links = Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
 
 
@@ -35,23 +40,28 @@ def block_components(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
-def link_lists(lists: DataFrame, rows: DataFrame, links: Links) -> DataFrame:
-    """Compare the rows of each list: (id, least, links) for each row and block with a link.
+def blocks_of(rows: DataFrame, others: Column) -> DataFrame:
+    """A row (list, low, high, chunk, id) for each chunk number in ``others`` that a row's own chunk meets."""
+    return rows.withColumn("other", F.explode(others)).select(
+        "list", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "id")
 
-    ``lists`` has (list, id) and ``rows`` has (id, ...), unique in id. ``least`` is the
-    smallest id that the block connects with the row, and ``links`` the sum of
-    ``weight``, a column of ``rows``, over the linked rows that count in the block."""
-    sizes = lists.groupBy("list").count().where("count > 1")
-    chunks = F.ceil(F.col("count") / CHUNK)
-    placed = written(
-        lists.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("id", "list"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-        .select("list", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-                "chunk", "id"), "list-blocks")
-    bins = placed.count() // BIN_ROWS + 1
+
+def upto(chunks: Column) -> Column:
+    return F.when(chunks > 0, F.sequence(F.lit(0).cast("long"), chunks - 1))
+
+
+def compare_blocks(blocks: DataFrame, rows: DataFrame, links: Links) -> DataFrame:
+    """(list, id, least, links) for each row and block with a link; ``blocks`` is a written table.
+
+    Blocks of two chunks compare rows of different chunks only. Chunk -1 holds
+    leaders, which are compared with each other, too. ``least`` is the smallest
+    leader that the block connects with the row, or the smallest id if it has none."""
+    bins = blocks.count() // BIN_ROWS + 1
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values(["list", "low", "high", "id"], ignore_index=True)
+        batch = batch.assign(member=batch["chunk"] >= 0).sort_values(
+            ["list", "low", "high", "member", "id"], ignore_index=True)
+        batch["asks"] = batch["chunk"] == batch["low"]
         block = batch[["list", "low", "high"]].to_numpy()
         starts = np.flatnonzero(np.append(True, (block[1:] != block[:-1]).any(axis=1)))
         ids, chunk = batch["id"].to_numpy(), batch["chunk"].to_numpy()
@@ -61,17 +71,66 @@ def link_lists(lists: DataFrame, rows: DataFrame, links: Links) -> DataFrame:
                 continue
             part = batch.iloc[a:b]
             linked, counts = links(part)
-            apart = chunk[a:b, None] != chunk[None, a:b] if block[a, 1] != block[a, 2] else ~np.eye(b - a, dtype=bool)
-            linked &= apart
+            own = chunk[a:b]
+            apart = own[:, None] != own if block[a, 1] != block[a, 2] else ~np.eye(b - a, dtype=bool)
+            linked &= apart | ((own < 0)[:, None] & (own < 0))
             some = linked.any(axis=1)
             if some.any():
                 total = (linked & counts) @ part["weight"].to_numpy(np.int64)
-                out.append((ids[a:b][some], ids[a:b][block_components(linked)][some], total[some]))
-        columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
-        return pd.DataFrame(dict(zip(("id", "least", "links"), columns)), dtype="int64")
+                out.append((block[a:b, 0][some], ids[a:b][some], ids[a:b][block_components(linked)][some], total[some]))
+        columns = map(np.concatenate, zip(*out)) if out else ([], [], [], [])
+        return pd.DataFrame(dict(zip(("list", "id", "least", "links"), columns)), dtype="int64")
+
+    return (blocks.join(rows, "id").withColumn("bin", F.pmod(F.xxhash64("list", "low", "high"), F.lit(bins)))
+            .groupBy("bin").applyInPandas(lambda b: compare(b), "list long, id long, least long, links long"))
+
 
-    return (placed.join(rows, "id").withColumn("bin", F.pmod(F.xxhash64("list", "low", "high"), F.lit(bins)))
-            .groupBy("bin").applyInPandas(lambda b: compare(b), "id long, least long, links long"))
+def link_lists(lists: DataFrame, rows: DataFrame, links: Links) -> DataFrame:
+    """Compare all rows of each list: (id, least, links) for each row and block with a link.
+
+    ``lists`` has (list, id) and ``rows`` has (id, ...), unique in id. ``least`` is the
+    smallest id that the block connects with the row, and ``links`` the sum of
+    ``weight``, a column of ``rows``, over the linked rows that count in the block."""
+    sizes = lists.groupBy("list").count().where("count > 1")
+    chunks = F.ceil(F.col("count") / CHUNK)
+    chunked = lists.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("id", "list"), chunks))
+    return compare_blocks(written(blocks_of(chunked, upto(chunks)), "list-blocks"), rows, links).drop("list")
+
+
+def connect_lists(lists: DataFrame, rows: DataFrame, links: Links) -> DataFrame:
+    """Edges (id, least) that connect the same rows as the links within each list do.
+
+    Takes what :func:`link_lists` takes. In a list of more than CHUNK rows, those
+    connected with the leader that connects most are settled. All others are
+    compared with every row of the list; two settled rows are not."""
+    sizes = lists.groupBy("list").count().where("count > 1")
+    sizes = written(sizes.select("list", F.ceil(F.col("count") / CHUNK).alias("chunks")), "list-sizes")
+    chunked = lists.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("id", "list"), "chunks"))
+    leader = F.lit(-1).cast("long")
+    first = blocks_of(chunked, F.array(F.when(F.col("chunks") > 1, leader).otherwise(F.col("chunk"))))
+    long = sizes.where("chunks > 1")
+    if long.isEmpty():
+        return compare_blocks(written(first, "list-blocks"), rows, links).select("id", "least")
+    chosen = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64(F.lit(n), "id")) for n in range(LEADERS)]))
+    leaders = (lists.join(long, "list").groupBy("list", "chunks").agg(chosen.alias("chosen"))
+               .withColumn("id", F.explode("chosen")).withColumn("high", F.explode(upto(F.col("chunks"))))
+               .select("list", leader.alias("low"), "high", leader.alias("chunk"), "id"))
+    met = written(compare_blocks(written(first.unionByName(leaders), "list-blocks"), rows, links), "led")
+
+    main = (met.join(long.select("list"), "list", "left_semi").groupBy("list", "least").count()
+            .groupBy("list").agg(F.max(F.struct("count", "least")).alias("main")).select("list", "main.least"))
+    settled = met.join(main, ["list", "least"], "left_semi").select("list", "id", F.lit(1).alias("settled")).distinct()
+    members = written(lists.join(long.select("list"), "list", "left_semi").join(settled, ["list", "id"], "left")
+                      .withColumn("settled", F.coalesce("settled", F.lit(0))), "list-members")
+    parts = members.groupBy("list").agg(F.ceil(F.sum("settled") / CHUNK).alias("done"),
+                                        F.ceil(F.sum(1 - F.col("settled")) / CHUNK).alias("open")).where("open > 0")
+    place = F.xxhash64("id", "list")
+    rest = members.join(parts, "list").withColumn("chunk", F.when(F.col("settled") == 1, F.pmod(place, "done"))
+                                                  .otherwise(F.col("done") + F.pmod(place, "open")))
+    every = upto(F.col("done") + F.col("open"))
+    others = F.when(F.col("settled") == 1, F.filter(every, lambda n: n >= F.col("done"))).otherwise(every)
+    found = compare_blocks(written(blocks_of(rest, others), "list-blocks"), rows, links)
+    return met.unionByName(found).select("id", "least")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.common import read_corpus, written
-from logsift.llm.linking import components, link_lists
+from logsift.llm.linking import components, connect_lists
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -124,11 +124,13 @@ def sketch_texts(texts: DataFrame) -> DataFrame:
 def similar_signatures(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     found = np.frombuffer(b"".join(part["signature"]), np.uint32).reshape(-1, 2, REGISTERS)
     linked = np.zeros((len(found), len(found)), bool)
+    asks = np.flatnonzero(part["asks"])
     for kind in range(1 if (found[:, 0] == found[:, 1]).all() else 2):
-        equal = np.zeros(linked.shape, np.uint8)
+        equal = np.zeros((len(asks), len(found)), np.uint8)
         for register in found[:, kind].T:
-            equal += register[:, None] == register
-        linked |= equal >= SUSPECT * REGISTERS
+            equal += register[asks, None] == register
+        linked[asks] |= equal >= SUSPECT * REGISTERS
+    linked |= linked.T
     return linked, linked
 
 
@@ -145,11 +147,13 @@ def similar_sets(similar: float):
         starts = np.cumsum(sizes) - sizes
         marked = np.zeros(number.max() + 1, np.int32)
         linked = np.zeros((len(sets), len(sets)), bool)
-        for i, (start, size) in enumerate(zip(starts, sizes)):
+        for i in np.flatnonzero(part["asks"]):
+            start, size = starts[i], sizes[i]
             marked[number[start:start + size]] = 1
             common = np.add.reduceat(marked[number], starts)
             marked[number[start:start + size]] = 0
             linked[i] = common >= similar * (sizes + size - common) - 1e-9
+        linked |= linked.T
         return linked, linked
 
     return links
@@ -174,9 +178,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     firsts = copies.where("id = least").select("id").distinct()
     sketches = written(sketch_texts(known.select("id", "text")).join(firsts, "id", "left_semi"), "sketches")
     bands = sketches.select(F.explode(F.array_distinct("bands")).alias("list"), "id")
-    alike = link_lists(bands, sketches.select("id", "signature", F.lit(1).alias("weight")), similar_signatures)
-    suspects = components(alike.select("id", "least")).select(F.col("component").alias("list"), "id")
-    links = link_lists(suspects, known, similar_sets(similar)).select("id", "least")
+    alike = connect_lists(bands, sketches.select("id", "signature", F.lit(1).alias("weight")), similar_signatures)
+    suspects = components(alike).select(F.col("component").alias("list"), "id")
+    links = connect_lists(suspects, known, similar_sets(similar))
     classes = components(links.unionByName(copies))
     return docs.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from logsift.llm import (chat, embedding_dedup, mixing, near_dedup, packing, quality_model, quality_rules,
+from logsift.llm import (chat, embedding_dedup, linking, mixing, near_dedup, packing, quality_model, quality_rules,
                          repeat_removal, sharding, url_filter)
 from logsift.llm.common import written
 
@@ -54,7 +54,7 @@ def test_repeated_rows_do_not_remove_each_other(spark):
     assert {r.rest.n_removed for r in repeat_removal.remove_repeats(docs).collect()} == {0}
 
 
-def test_near_duplicate_classes_match_all_pairs(docs):
+def classes_by_all_pairs(found: list[str | None]) -> dict[int, int]:
     sets, parent = {}, {}
 
     def find(i):
@@ -62,15 +62,37 @@ def test_near_duplicate_classes_match_all_pairs(docs):
             i = parent[i]
         return i
 
-    for i, text in enumerate(texts()):
+    for i, text in enumerate(found):
         w = (text or "").split()
         sets[i], parent[i] = {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set(), i
         for j in range(i):
-            same = texts()[j] == text
-            if same or sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            if found[j] == text or sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 parent[b] = a
-    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {i: find(i) for i in parent}
+    return {i: find(i) for i in parent}
+
+
+def test_near_duplicate_classes_match_all_pairs(docs):
+    found = near_dedup.near_duplicates(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes_by_all_pairs(texts())
+
+
+def test_long_lists_of_similar_texts_keep_their_classes(spark, monkeypatch):
+    monkeypatch.setattr(linking, "CHUNK", 8)
+    monkeypatch.setattr(linking, "LEADERS", 2)
+    pick = random.Random(6)
+    made = []
+    for group in range(3):  # near the limit, so that many texts are like some of their group only
+        base = words(300 + group, 120).split()
+        for _ in range(90):
+            copy = list(base)
+            at = pick.randrange(100)
+            copy[at:at + pick.choice([2, 9, 14])] = words(pick.randrange(10**6), 5).split()
+            made.append(" ".join(copy))
+        made += [" ".join(base[n:] + words(400 + group, n).split()) for n in range(0, 60, 6)]  # a chain
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes_by_all_pairs(made)
 
 
 def test_registers_agree_as_often_as_the_probability_jaccard():
