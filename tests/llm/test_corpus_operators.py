@@ -252,6 +252,31 @@ def test_url_rules(spark):
     assert {r.url: r.filter.verdict for r in url_filter.filter_urls(pages).collect()} == urls
 
 
+def test_many_url_rules_match_trying_each(spark):
+    pick = random.Random(5)
+    names = [f"n{i}" for i in range(40)]
+    sites = {(f"{pick.choice(names)}.{pick.choice(names)}", pick.choice(["/", "/a", "/a/", "/a/b/"])): pick.choice(
+        ["allow", "block"]) for _ in range(1500)}
+    urls = [f"http://{pick.choice(['', 'www.', 'x'])}{pick.choice(names)}.{pick.choice(names)}{path}"
+            for path in ("/", "/ab?q", "/a/b", "/a/b/c#d", "") for _ in range(100)]
+    rules = [url_filter.site_rule(verdict, host, path) for (host, path), verdict in sites.items()]
+    found = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), site_rules=rules).collect()
+    for r in found:
+        host, path = r.filter.host, r.filter.path
+        fits = [h + p for h, p in sites if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        assert r.filter.rule == max(fits, key=len, default=None), r.url
+
+
+def test_empty_tables_give_empty_results(docs, spark):
+    none = docs.limit(0)
+    assert near_dedup.near_duplicates(none).count() == 0
+    assert repeat_removal.remove_repeats(none).count() == 0
+    chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.rendered_conversations(chats).count() == 0
+    pages = spark.createDataFrame([], "url string")
+    assert url_filter.filter_urls(pages).count() == 0
+
+
 def test_quality_rules_and_repeats():
     page = quality_rules.Page("a b c d e f g h x a b c d e f g h\n\na\na")
     assert (len(page.words), page.n_repeat_words, page.n_dup_lines) == (19, 16, 1)
