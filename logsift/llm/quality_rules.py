@@ -101,15 +101,18 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text") -> li
     """``rules`` by rejected documents per second, measured on a sample.
 
     The sample is of at most SAMPLE_DOCS texts, drawn by a hash, none over
-    SAMPLE_CHARS characters; it only decides the order."""
+    SAMPLE_CHARS characters; it only decides the order. Texts that fail the base
+    don't count, as they never meet the rules."""
     chance = 2 * SAMPLE_DOCS / max(1, docs.count())
     sample = (docs.where(F.length(text) <= SAMPLE_CHARS).select(text)
               .where(F.shiftrightunsigned(F.xxhash64(text), 11) < int(min(1.0, chance) * 2**53))
               .limit(SAMPLE_DOCS).toPandas()[text])
+    sample = [t for t in sample if not base_failed(Page(t))]
     gain = {}
     for rule in rules:
+        pages = [page for page in map(Page, sample) if page.words]  # the base has split the words
         began = time.process_time()
-        rejected = sum(rule.rejects(Page(t)) for t in sample)
+        rejected = sum(map(rule.rejects, pages))
         gain[rule.name] = rejected / (time.process_time() - began + 1e-6)
     return sorted(rules, key=lambda r: -gain[r.name])
 

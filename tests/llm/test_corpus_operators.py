@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ import corpus_pipeline
 from logsift.llm import (chat, embedding_dedup, linking, mixing, near_dedup, packing, quality_model, quality_rules,
                          repeat_removal, sharding, url_filter)
 from logsift.llm.common import written
+from logsift.session import fresh_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard int, words long, row long"
 
@@ -285,6 +287,29 @@ def test_quality_rules_and_repeats():
     assert not quality_rules.cascade(quality_rules.Page("BUY!! NOW!! " * 20), rules)
 
 
+def test_measurements_match_plain_counting(docs):
+    found = {r.doc_id: r.rules for r in quality_rules.judge_texts(docs).collect()}
+    for i, text in enumerate(texts()):
+        text = text or ""
+        w = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(w[j:j + 8]) for j in range(len(w) - 7)]
+        times = Counter(windows)
+        again = len({j + k for j, window in enumerate(windows) if times[window] > 1 for k in range(8)})
+        wanted = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), again,
+                  len(w) < 20 or 100 * again > 30 * len(w))
+        assert tuple(found[i])[:6] == wanted, i
+        assert not (found[i].base_failed and found[i].kept)
+
+
+def test_rules_are_ordered_by_what_they_reject_after_the_base(spark):
+    short = quality_rules.Rule("short", lambda p: len(p.words) < 20)  # the base has rejected these
+    marked = quality_rules.Rule("marked", lambda p: p.text.startswith("mark"))
+    made = [words(i, 5) for i in range(200)] + ["mark " + words(i, 50) for i in range(10)]
+    table = spark.createDataFrame([(t,) for t in made], "text string")
+    assert [r.name for r in quality_rules.rule_order(table, [short, marked])] == ["marked", "short"]
+
+
 def test_classifier_learns_from_positives_alone(spark):
     good, bad = [words(i, 60) for i in range(300)], [words(i, 60).replace(" ", "## ") for i in range(400, 500)]
     known = spark.createDataFrame([(t,) for t in good[:150]], "text string")
@@ -294,3 +319,34 @@ def test_classifier_learns_from_positives_alone(spark):
     assert np.mean(np.array(scores[:150]) > 0.5) > 0.95 and np.mean(np.array(scores[150:]) < 0.3) > 0.95
     empty = model.add_scores(spark.createDataFrame([(None,), ("",)], "text string")).collect()
     assert all(0 <= r.score <= 1 for r in empty)
+
+
+def test_repeated_passages_leave_the_texts(spark):
+    passage = words(900, 60)
+    rows = [(i, f"{words(700 + i, 30)} {passage} {words(800 + i, 30)}", 0) for i in range(3)]
+    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    found = {r.doc_id: r for r in cut.collect()}
+    assert [passage in found[i].text for i in range(3)] == [True, False, False]
+    assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_pipeline_packs_good_documents_once_classed(spark):
+    good = [words(i, 60) for i in range(300)]
+    copies = [good[0]] * 20 + [good[1] + " end"]
+    bad = [words(i, 60).replace(" ", "## ") for i in range(400, 500)]
+    made = list(enumerate([*good, *copies, *bad]))
+    work = fresh_dir(spark, "pipeline-test")
+    spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in made],
+                          "doc_id long, text string, lang string, source string, n_chars long"
+                          ).write.parquet(f"{work}/documents.parquet")
+    spark.createDataFrame([(i, int("##" not in t)) for i, t in made], "doc_id long, quality int"
+                          ).write.parquet(f"{work}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, work).collect()
+    packed, sequences = {r.doc_id for r in pieces}, defaultdict(list)
+    assert len(packed & set(range(300))) > 285 and not packed & set(range(300, 321))
+    assert len(packed & set(range(321, 421))) < 5
+    for r in pieces:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for parts in sequences.values():
+        ends = np.cumsum([0, *(n for _, n in sorted(parts))])
+        assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 2048
