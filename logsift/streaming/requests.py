@@ -5,7 +5,8 @@ drops the messages that the request table or the quarantine already holds,
 validates the others with the same expression as the batch path and appends
 them. The tables themselves say what is stored, so nothing else is remembered:
 a batch that runs again after a failure adds only what is missing, a delivery
-repeated after months is dropped, and the stream keeps no growing state.
+repeated after months is dropped, and the stream keeps no growing state. The
+running counts work alike, with a table of the messages they have counted.
 """
 
 from __future__ import annotations
@@ -82,18 +83,40 @@ def start_ingest(stream: DataFrame, accepted_dir: str, rejects_dir: str, checkpo
     return writer.start()
 
 
+def count_batch(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Requests per (host, method) over all micro-batches up to this one.
+
+    ``folder``/messages lists every message with the micro-batch that counted
+    it, so a repeated delivery is dropped however late it comes. Totals are those
+    of the batch before plus the messages listed under this batch; a batch that
+    runs again lists only what is missing and comes to the same totals."""
+    spark = batch.sparkSession
+    messages, totals = f"{folder}/messages", f"{folder}/totals"
+    inspected = rq.inspect_requests(new_messages(batch, [messages]), dedupe=False)
+    (inspected.select("msg_id", F.lit(batch_id).cast("long").alias("batch"), "inspection.host", "inspection.method",
+                      F.col("inspection.reason").isNull().alias("accepted"))
+     .write.mode("append").parquet(messages))
+    counts = rq.counts_by_host_method(spark.read.parquet(messages).where((F.col("batch") == batch_id) & F.col("accepted")))
+    if batch_id:
+        before = spark.read.parquet(f"{totals}/{batch_id - 1}")
+        counts = before.unionByName(counts).groupBy("host", "method").agg(F.sum("requests").alias("requests"))
+    counts.write.mode("overwrite").parquet(f"{totals}/{batch_id}")
+    return spark.read.parquet(f"{totals}/{batch_id}")
+
+
 def start_counts(stream: DataFrame, table_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Keep the running request count per (host, method) as a table that
-    every micro-batch replaces with the complete, current result."""
+    every micro-batch replaces with the complete, current result.
+
+    What was counted lies beside the stream's progress in ``checkpoint``, so the
+    two are kept or lost together, and the stream itself holds no state."""
     ship_package(stream.sparkSession)
-    counts = rq.counts_by_host_method(rq.accepted(rq.inspect_requests(stream)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        count_batch(batch, batch_id, f"{checkpoint}/counted").write.mode("overwrite").parquet(table_dir)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/progress")
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:

@@ -198,3 +198,31 @@ def test_count_stream_restart_counts_each_message_once(spark, sf001):
     got = spark.read.parquet(table)
     want = rq.counts_by_host_method(request_jobs.accepted_requests(spark, sf001))
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+
+
+def test_counting_drops_late_repeats_and_survives_a_batch_that_runs_again(spark):
+    work = tempfile.mkdtemp(prefix="counted-", dir=spark.conf.get("spark.checkpoint.dir"))
+
+    def count(batch_id, ids):  # made-up messages: every third is rejected, the others name one of two hosts
+        bodies = [(i, None, "", b"[]" if i % 3 == 0 else b'{"host":"h%d"}' % (i % 2)) for i in ids]
+        found = stream.count_batch(spark.createDataFrame(bodies, SCHEMAS["requests_raw"]), batch_id, work).collect()
+        return {r["host"]: r["requests"] for r in found}
+
+    def wanted(ids):
+        return dict(Counter(f"h{i % 2}" for i in ids if i % 3))
+
+    assert count(0, [*range(10), 4, 4]) == wanted(range(10))
+    assert count(1, range(5, 20)) == wanted(range(20))
+    assert count(1, range(5, 20)) == wanted(range(20))  # as after a failure
+    # The batch had listed some of its messages before it failed.
+    spark.createDataFrame([(20, 2, "h0", None, True)], "msg_id long, batch long, host string, method string, accepted boolean"
+                          ).write.mode("append").parquet(f"{work}/messages")
+    assert count(2, [*range(18, 30), 1]) == wanted(range(30))
+    assert count(3, []) == wanted(range(30))
+
+
+def test_count_stream_holds_no_state(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stateless-", dir=spark.conf.get("spark.checkpoint.dir"))
+    query = stream.start_counts(stream.table_stream(spark, f"{sf0001}/requests_raw.parquet"), f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
