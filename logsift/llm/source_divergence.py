@@ -1,11 +1,12 @@
 """How far the words of each source stray from those of the other sources of its language.
 
-Each task folds whole documents into stripes, a hash from term to the number of
-documents with it and its count in each source. A full hash is emptied into the
-shuffle, where the stripes of a term are merged; common terms so send a stripe
-for each task and not a row for each occurrence. Merged stripes give the
-divergences: blocks of terms meet the totals of their language, and only sums
-and the leading terms of a block leave it. All arithmetic is in whole numbers.
+Each task counts the terms of whole documents by language and source: how often
+they occur, and in how many documents. Full counters are emptied into the
+shuffle; common terms so send a row for each task and source and not one for each
+occurrence. There the counts of a term are merged into a stripe, its count in
+each source. Stripes give the divergences: blocks of terms meet the totals of
+their language, and only sums and the leading terms of a block leave it. All
+arithmetic is in whole numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from logsift.llm.common import read_corpus, written
 MIN_DOCS = 3             # documents of its language that a term must be in
 TOP_TERMS = 200
 SCALE = 1_000_000_000    # shares are whole numbers of billionths, plus 1
-STRIPES = 200_000        # terms that a task holds at most before it sends them on, but for those of one document
-SENT = 20_000            # stripes sent at once
+STRIPES = 300_000        # terms that a task holds at most before it sends them on, but for those of one document
+SENT = 20_000            # terms sent at once
 BLOCK_TERMS = 2_000      # merged stripes whose divergences are computed together
 CELLS = 4_000_000        # numbers of a matrix of terms by sources
 
@@ -37,40 +39,43 @@ def terms(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(TERM_BYTES).split()
 
 
-def fold_stripes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stripes (lang, term, docs, sources, counts) of documents (text, lang, source)."""
-    stripes: dict = {}
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences ``n`` and documents ``docs`` of each (lang, source, term) of documents (text, lang, source).
 
-    def emptied() -> Iterator[pd.DataFrame]:
-        keys = list(stripes)
-        for at in range(0, len(keys), SENT):
-            part = keys[at:at + SENT]
-            found = [stripes[key] for key in part]
-            yield pd.DataFrame({"lang": [lang for lang, _ in part], "term": [term.decode() for _, term in part],
-                                "docs": [docs for docs, _ in found], "sources": [list(c) for _, c in found],
-                                "counts": [list(c.values()) for _, c in found]})
-        stripes.clear()
+    A term sent on before comes again with what was counted since."""
+    counters: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
+    def emptied() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (occurrences, docs) in counters.items():
+            # Both counters met their terms in the same order.
+            found, n, within = list(occurrences), list(occurrences.values()), list(docs.values())
+            for at in range(0, len(found), SENT):
+                part = pa.array(found[at:at + SENT], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(part)), pa.repeat(source, len(part)), part,
+                     pa.array(n[at:at + SENT], pa.int64()), pa.array(within[at:at + SENT], pa.int64())],
+                    ["lang", "source", "term", "n", "docs"])
+        counters.clear()
+
+    held = 0
     for batch in batches:
-        for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
-            for term, n in Counter(terms(text)).items():
-                stripe = stripes.get((lang, term))
-                if stripe is None:
-                    stripe = stripes[lang, term] = [0, {}]
-                stripe[0] += 1
-                stripe[1][source] = stripe[1].get(source, 0) + n
-            if len(stripes) >= STRIPES:
+        for text, *group in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "source"))):
+            occurrences, docs = counters.setdefault(tuple(group), (Counter(), Counter()))
+            held -= len(docs)
+            found = terms(text)
+            occurrences.update(found)
+            docs.update(dict.fromkeys(found).keys())
+            held += len(docs)
+            if held >= STRIPES:
                 yield from emptied()
+                held = 0
     yield from emptied()
 
 
 def merged_stripes(docs: DataFrame) -> DataFrame:
     """One stripe (lang, term, sources, counts) for each term in MIN_DOCS documents of its language or more."""
-    entry = F.explode(F.transform(F.arrays_zip("sources", "counts"), lambda e, i: F.struct(
-        e["sources"].alias("source"), e["counts"].alias("n"), F.when(i == 0, F.col("docs")).otherwise(0).alias("docs"))))
     return (docs.select("text", "lang", "source")
-            .mapInPandas(fold_stripes, "lang string, term string, docs long, sources array<string>, counts array<long>")
-            .select("lang", "term", entry.alias("e")).select("lang", "term", "e.*")
+            .mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
             .repartition("lang", "term")  # serves both groupings
             .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("stripe"))

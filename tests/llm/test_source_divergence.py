@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logsift.llm import source_divergence as sd
@@ -45,6 +46,14 @@ def test_terms_are_letters_and_other_alphabets():
     assert [t.decode() for t in sd.terms("It's ÉTÉ_no2 ça\u00a0va—Ω[x]@")] == ["it", "s", "ÉtÉ", "no", "ça\u00a0va—Ω", "x"]
 
 
+def test_a_term_leaves_a_task_once_for_each_source():
+    # Made-up documents in two batches.
+    batches = [pa.RecordBatch.from_pylist([{"text": t, "lang": "en", "source": s} for t, s in part]) for part in
+               ([("a b a", "x"), ("b", "y")], [("c B", "x"), ("", "z")])]
+    found = [tuple(r.values()) for batch in sd.count_terms(iter(batches)) for r in batch.to_pylist()]
+    assert sorted(found) == [("en", "x", "a", 2, 1), ("en", "x", "b", 2, 2), ("en", "x", "c", 1, 1), ("en", "y", "b", 1, 1)]
+
+
 def test_equals_direct_computation_when_stripes_spill(spark, monkeypatch):
     for name, size in (("STRIPES", 50), ("SENT", 7), ("BLOCK_TERMS", 40), ("CELLS", 60)):
         monkeypatch.setattr(sd, name, size)
