@@ -34,8 +34,8 @@ BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 # Share of equal registers that makes suspects: 4 standard errors below SIMILAR.
 SUSPECT = SIMILAR - 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / REGISTERS)
-MEMO_WORDS = 200_000
-BATCH_SHINGLES = 1 << 19
+MEMO_WORDS = 20_000
+BATCH_SHINGLES = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -27,7 +27,8 @@ from logsift.llm.common import read_corpus, written
 
 DEPTH = 100
 KEY = 32
-SLICE_BITS = 20  # a task works on up to 2^20 bytes at a time
+SLICE_BITS = 17  # a task hashes up to 2^17 bytes at a time; its arrays take some 100 times as much memory
+SETTLE_BYTES = 1 << 20  # runs of so many bytes are compared before they leave a task
 TWINS = 1 << 15
 ID = ["doc", "twin"]
 CUT = [*ID, "text", "start", "windows", "first"]
@@ -105,18 +106,25 @@ def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     find = RunFinder()
     for batch in batches:
         doc, twin = batch["doc"].to_numpy(), batch["twin"].to_numpy()
+        found, size = [], 0
         for data, parts in slices(batch["text"]):
             row, at, begin, windows = np.array(parts).T
             starts = np.concatenate([np.arange(b, b + n) for b, n in zip(begin, windows)])
             start, count, first, whole = find(np.frombuffer(data, np.uint8), starts)
             part = np.searchsorted(begin, start, "right") - 1
-            yield settle_repeats(pd.DataFrame({
+            found.append(pd.DataFrame({
                 "doc": doc[row[part]], "twin": twin[row[part]], "start": start - begin[part] + at[part],
                 "windows": count, "first": first, "whole": whole}))
+            size += len(data)
+            if size >= SETTLE_BYTES:
+                yield settle_repeats(pd.concat(found, ignore_index=True))
+                found, size = [], 0
+        if found:
+            yield settle_repeats(pd.concat(found, ignore_index=True))
 
 
 def settle_repeats(runs: pd.DataFrame) -> pd.DataFrame:
-    """Mark runs of a slice that an equal one precedes in it, by a negative number of windows.
+    """Mark runs that an equal one of ``runs`` precedes, by a negative number of windows.
 
     They are settled, so they need not meet the others under their first digit:
     a line that fills a third of the corpus is no hot key. Neighbours are joined."""
