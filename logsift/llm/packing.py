@@ -20,7 +20,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -98,19 +98,28 @@ def split_marks(word: str) -> tuple[str, str]:
     return (stem.lower(), word[len(stem):]) if plain else (word, "")
 
 
-@lru_cache(1)
-def word_tokens(path: str) -> WordTokens:
-    """One memo for all tasks of a Python worker."""
-    return WordTokens(path)
+@dataclass
+class TokenMemo:
+    """One memo for all tasks of a Python worker that tokenize the same table.
+
+    Broadcast it: a worker then drops it with its next task of another kind, and
+    the memory is free for that."""
+
+    path: str
+
+    @cached_property
+    def words(self) -> WordTokens:
+        return WordTokens(self.path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document of (doc_id, row, text).
 
     An id 0 ends each document; a null text is an empty one."""
+    memo = docs.sparkSession.sparkContext.broadcast(TokenMemo(tokenizer))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = word_tokens(tokenizer)
+        tokens = memo.value.words
         for batch in batches:
             out = []
             for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):

@@ -28,7 +28,7 @@ BUCKETS = 1 << 12
 POSITIVES, UNLABELLED = 3_000, 6_000  # documents in the sample that the model is fitted on, at most
 STEPS, RATE, DECAY = 150, 0.08, 1e-4
 KEEP = 0.3
-MEMO_WORDS = 200_000
+MEMO_WORDS = 50_000
 SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper()
            else "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1"))
 REPEATED, BIAS = 2 * BUCKETS, 2 * BUCKETS + 1

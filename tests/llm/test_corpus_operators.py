@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small rows that the tests make up."""
 
+import gc
 import hashlib
 import os
 import random
@@ -15,7 +16,7 @@ import corpus_pipeline
 from logsift.llm import (chat, embedding_dedup, linking, mixing, near_dedup, packing, quality_model, quality_rules,
                          repeat_removal, sharding, url_filter)
 from logsift.llm.common import written
-from logsift.session import fresh_dir
+from logsift.session import fresh_dir, ship_package
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard int, words long, row long"
 
@@ -197,6 +198,19 @@ def test_word_memo_gives_the_tokenizers_ids():
         assert memo.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_workers_drop_the_word_memo_with_their_next_task(docs, spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ship_package(spark)
+    assert packing.token_pieces(docs.repartition(8), path).count() >= docs.count()
+
+    def memos(batches):
+        for batch in batches:
+            gc.collect()
+            yield pd.DataFrame({"memos": [sum(type(x) is packing.WordTokens for x in gc.get_objects())]})
+
+    assert {r.memos for r in spark.range(0, 16, 1, 16).mapInPandas(memos, "memos long").collect()} == {0}
+
+
 def test_mix_meets_its_targets(docs, spark):
     found = mixing.mixed_texts(docs)
     assert found.columns == docs.columns
