@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logsift.operators import flows as fl
 from logsift.operators import metrics as mt
 from logsift.operators import models as md
+from logsift.operators.tree_growth import bin_limits, grow_fold_trees
 from logsift.plans import model_jobs
 
 
@@ -95,6 +96,44 @@ def test_grid_search_small_grid(spark, prepared):
     assert model.depth <= b["max_depth"]
 
 
+def test_grown_trees_equal_direct_fits(spark, prepared):
+    rows, _ = prepared
+    folded = fl.stratified_folds(rows.where("part = 'train'"), 3, 25).persist()
+    settings = [("gini", 1), ("entropy", 1), ("gini", 6), ("entropy", 11)]
+    grown = grow_fold_trees(folded, settings, 9, 25)
+    assert set(grown) == {(fold, s) for fold in range(3) for s in settings}
+    x = np.vstack(folded.select("features").toPandas()["features"])
+    depths, gains = [1, 3, 9], [0.0, 0.1, 0.3]
+    for criterion, leaf in settings:
+        direct = md.fit_tree(folded.where("fold != 1"), depth=9, impurity=criterion, min_leaf=leaf)
+        assert np.array_equal(md.pruned_predictions(grown[1, (criterion, leaf)], x, depths, gains),
+                              md.pruned_predictions(md.tree_arrays(spark, direct), x, depths, gains))
+    folded.unpersist()
+
+
+def test_more_settings_share_the_passes_over_the_rows(spark, prepared):
+    train = prepared[0].where("part = 'train'")
+
+    def jobs(leaves):
+        group = f"search-{len(leaves)}"
+        spark.sparkContext.setJobGroup(group, "grid search")
+        try:
+            model_jobs.grid_search(spark, train, criteria=["gini"], depths=[3], min_leaves=leaves, min_gains=[0.0], k=3)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs([1, 2, 3, 4]) - jobs([1]) < 9  # 9 more trees
+
+
+def test_bins_of_many_values_hold_like_numbers_of_rows():
+    values = np.random.default_rng(1).permutation(np.arange(25_600.0))
+    limits = bin_limits(values)
+    assert len(limits) == 255
+    assert set(np.bincount(np.searchsorted(limits, values))) <= {99, 100, 101}
+    assert list(bin_limits(np.array([3.0, 1.0, 1.0]))) == [2.0] and not len(bin_limits(np.ones(5)))
+
+
 def test_log_loss_and_threshold(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.0, 0), (1.0, 1)], "probability double, actual int")
     loss = df.agg(mt.binary_log_loss("probability", "actual")).first()[0]
